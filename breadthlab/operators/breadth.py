@@ -84,6 +84,11 @@ def round_daily(daily: DataFrame) -> DataFrame:
     return daily.withColumns({c: rint2(c) for c in PCT_COLUMNS})
 
 
+def _adder(name: str):
+    """Merge function adding field ``name`` of each element to the accumulator."""
+    return lambda acc, row: acc + row[name]
+
+
 def monthly_breadth(daily: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Calendar-month means of the 14 daily columns, rounded to 2 places.
 
@@ -101,10 +106,7 @@ def monthly_breadth(daily: DataFrame, group_cols: tuple[str, ...] = ()) -> DataF
     means = means.select(
         *keys,
         "month_end",
-        *[
-            rint2(F.aggregate("_rows", F.lit(0.0), lambda acc, r, c=c: acc + r[c]) / n).alias(c)
-            for c in MEASURE_COLUMNS
-        ],
+        *[rint2(F.aggregate("_rows", F.lit(0.0), _adder(c)) / n).alias(c) for c in MEASURE_COLUMNS],
     )
     bounds = by_month.groupBy(*keys).agg(
         F.min("month_end").alias("_first"), F.max("month_end").alias("_last")

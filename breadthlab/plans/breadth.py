@@ -50,6 +50,25 @@ def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
+def breadth_after(panel: DataFrame, cutoff: dt.date | str, horizons: Horizons = DEFAULT_HORIZONS) -> DataFrame:
+    """Full-history breadth rows for dates after ``cutoff`` only, without recomputing the rest.
+
+    Trading-day numbers come from the whole calendar; the window input is cut to the
+    longest horizon of trading dates before the first new date, which is all that any
+    new date's window can reach.
+    """
+    cal = trading_calendar(panel)
+    cut = F.to_date(F.lit(str(cutoff)))
+    first_new = cal.where(F.col("date") > cut).agg(F.min("day_idx")).first()[0]
+    if first_new is None:
+        return combined_breadth(classify(with_day_index(panel, cal).limit(0),
+                                         {"price": horizons, "delivery": horizons}))
+    reach = max(w for w, _ in horizons)
+    indexed = with_day_index(panel, cal).where(F.col("day_idx") > first_new - reach)
+    classified = classify(indexed, {"price": horizons, "delivery": horizons})
+    return combined_breadth(classified).where(F.col("date") > cut)
+
+
 def report_bounds(as_of: dt.date | str, report_days: int = REPORT_DAYS,
                   warmup_days: int | None = WARMUP_DAYS) -> tuple[dt.date | None, dt.date, dt.date]:
     """``(data_start, report_start, as_of)``; ``warmup_days=None`` keeps all history."""
