@@ -137,13 +137,14 @@ def trend_states(indexed: DataFrame, measure: str,
     )
 
 
-def dense_grid_sql(panel_cte: str, horizons: Sequence[tuple[int, int]] = DEFAULT_HORIZONS) -> str:
+def dense_grid_sql(panel_cte: str, horizons: Sequence[tuple[int, int]] = DEFAULT_HORIZONS,
+                   source: str = "panel") -> str:
     """DuckDB statement of the windows over a dense date-by-symbol grid with ROWS frames.
 
     It is a second, independent formulation used by the tests: every symbol gets a row
     on every calendar date, so a ROWS frame of ``w`` rows spans ``w`` trading dates.
     Output: ``date, symbol, in_panel, close_price, deliv_per`` plus ``{p,d}_s{w}`` sums
-    and ``{p,d}_n{w}`` counts.
+    and ``{p,d}_n{w}`` counts. ``source`` names the CTE holding the panel rows.
     """
     stats = []
     for w, _ in horizons:
@@ -155,17 +156,18 @@ def dense_grid_sql(panel_cte: str, horizons: Sequence[tuple[int, int]] = DEFAULT
             f"count(deliv_per) {frame} AS d_n{w}",
         ]
     return f"""WITH {panel_cte},
-calendar AS (SELECT DISTINCT date FROM panel),
-symbols AS (SELECT DISTINCT symbol FROM panel),
+grid_calendar AS (SELECT DISTINCT date FROM {source}),
+grid_symbols AS (SELECT DISTINCT symbol FROM {source}),
 grid AS (
     SELECT c.date, s.symbol, p.symbol IS NOT NULL AS in_panel, p.close_price, p.deliv_per
-    FROM calendar c CROSS JOIN symbols s
-    LEFT JOIN panel p ON p.date = c.date AND p.symbol = s.symbol
+    FROM grid_calendar c CROSS JOIN grid_symbols s
+    LEFT JOIN {source} p ON p.date = c.date AND p.symbol = s.symbol
 )
 SELECT date, symbol, in_panel, close_price, deliv_per, {", ".join(stats)} FROM grid"""
 
 
-def classified_sql(panel_cte: str, horizons: Sequence[tuple[int, int]] = DEFAULT_HORIZONS) -> str:
+def classified_sql(panel_cte: str, horizons: Sequence[tuple[int, int]] = DEFAULT_HORIZONS,
+                   source: str = "panel") -> str:
     """DuckDB: panel rows with ``eligible_p, trend_p, eligible_d, trend_d`` (see dense_grid_sql)."""
     parts = []
     for tag, col in (("p", "close_price"), ("d", "deliv_per")):
@@ -178,7 +180,7 @@ def classified_sql(panel_cte: str, horizons: Sequence[tuple[int, int]] = DEFAULT
             f"WHEN {below} THEN 'bearish' ELSE 'sideways' END AS trend_{tag}"
         )
     return f"""SELECT date, symbol, close_price, deliv_per, {", ".join(parts)}
-FROM ({dense_grid_sql(panel_cte, horizons)}) WHERE in_panel"""
+FROM ({dense_grid_sql(panel_cte, horizons, source)}) WHERE in_panel"""
 
 
 def moving_averages_sql(panel_cte: str, measure: str,
