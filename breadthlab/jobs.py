@@ -137,13 +137,7 @@ def ingest_pending(spark: SparkSession, manifest: DataFrame, lines: DataFrame, p
     pending_copies = manifest.withColumn("_d", dayfiles.file_date("file_name")).join(
         F.broadcast(pending.withColumnRenamed("date", "_d")), "_d", "left_semi"
     ).drop("_d")
-    staged = staged_rows(pending_copies, lines)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        store.store_rows(staged).write.mode("append").partitionBy("date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    store.write_clean_days(staged_rows(pending_copies, lines), path)
 
 
 def panel_as_known_at(spark: SparkSession, folder: str, known_at: dt.datetime = KNOWN_AT) -> DataFrame:

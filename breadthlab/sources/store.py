@@ -77,13 +77,13 @@ def store_rows(staged: DataFrame, buckets: int = STORE_BUCKETS_PER_DATE) -> Data
 
 def write_clean_days(staged: DataFrame, path: str, buckets: int = STORE_BUCKETS_PER_DATE) -> None:
     """Write (or replace) the date partitions present in ``staged`` under ``path``."""
-    spark = staged.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        store_rows(staged, buckets).write.mode("overwrite").partitionBy("date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        store_rows(staged, buckets)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )
 
 
 def read_clean_days(spark: SparkSession, path: str) -> DataFrame:
