@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breadthlab.operators import audit
-from breadthlab.operators.breadth import daily_breadth, filter_report_range, monthly_breadth
+from breadthlab.operators.breadth import daily_breadth, filter_report_range, monthly_breadth, report_section
 from breadthlab.operators.calendar import pending_dates as missing_from_spine
 from breadthlab.operators.calendar import trading_calendar as calendar_of
 from breadthlab.operators.calendar import weekday_spine
@@ -258,6 +258,18 @@ def monthly_breadth_report(spark: SparkSession, folder: str, as_of: dt.date = AS
     return monthly
 
 
+def price_report_section(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The price section of the monthly report, with its printed column labels."""
+    monthly, _ = plans.breadth_reports(_panel(spark, folder), as_of)
+    return report_section(monthly, "p")
+
+
+def delivery_report_section(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The delivery section of the monthly report, with its printed column labels."""
+    monthly, _ = plans.breadth_reports(_panel(spark, folder), as_of)
+    return report_section(monthly, "d")
+
+
 def monthly_breadth_all_history(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly means of full-history daily breadth, rounded."""
     return monthly_breadth(plans.full_history_breadth(_panel(spark, folder)))

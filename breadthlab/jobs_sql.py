@@ -12,7 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from breadthlab.operators.breadth import DAILY_COLUMNS, PCT_COLUMNS, daily_breadth_sql, monthly_breadth_sql
+from breadthlab.operators.breadth import (
+    CLASS_COLUMNS,
+    DAILY_COLUMNS,
+    PCT_COLUMNS,
+    daily_breadth_sql,
+    monthly_breadth_sql,
+)
 from breadthlab.operators.ingest import PANEL_CTE, _PLAIN
 from breadthlab.operators.trend import DEFAULT_HORIZONS, classified_sql, moving_averages_sql, trend_states_sql
 
@@ -118,6 +124,14 @@ FROM ({_CLASSIFIED}) GROUP BY date"""
 
 BREADTH_REPORTS_SQL = _report_daily(AS_OF)
 MONTHLY_BREADTH_REPORT_SQL = monthly_breadth_sql(_report_daily(AS_OF, rounded=False))
+def _section_sql(tag: str) -> str:
+    labels = ("Avg Bull", "Avg Bear", "Avg Side", "Avg Total", "Bull %", "Bear %", "Side %")
+    cols = ", ".join(f'{c} AS "{label}"' for c, label in zip(CLASS_COLUMNS[tag], labels))
+    return f"SELECT month_end, month, {cols} FROM ({MONTHLY_BREADTH_REPORT_SQL})"
+
+
+PRICE_REPORT_SECTION_SQL = _section_sql("p")
+DELIVERY_REPORT_SECTION_SQL = _section_sql("d")
 MONTHLY_BREADTH_ALL_HISTORY_SQL = monthly_breadth_sql(_full_daily())
 DAILY_REPORT_PREVIEW_SQL = f"SELECT * FROM ({_report_daily(AS_OF)}) ORDER BY date LIMIT 5"
 BREADTH_AS_KNOWN_AT_SQL = _report_daily(dt.date(2021, 6, 30), KNOWN_AT)
@@ -329,6 +343,8 @@ def all_statements() -> dict[str, str]:
         "breadth_reports": BREADTH_REPORTS_SQL,
         "monthly_breadth_report": MONTHLY_BREADTH_REPORT_SQL,
         "monthly_breadth_all_history": MONTHLY_BREADTH_ALL_HISTORY_SQL,
+        "price_report_section": PRICE_REPORT_SECTION_SQL,
+        "delivery_report_section": DELIVERY_REPORT_SECTION_SQL,
         "daily_report_preview": DAILY_REPORT_PREVIEW_SQL,
         "monthly_reports_by_as_of": MONTHLY_REPORTS_BY_AS_OF_SQL,
         "breadth_as_known_at": BREADTH_AS_KNOWN_AT_SQL,

@@ -168,3 +168,16 @@ months AS (
 )
 SELECT months.month_end, strftime(months.month_end, '%b-%y') AS month, {", ".join(MEASURE_COLUMNS)}
 FROM months LEFT JOIN means USING (month_end)"""
+
+
+# Column labels of one measure's section in the printed monthly report, in order.
+SECTION_LABELS = ("Avg Bull", "Avg Bear", "Avg Side", "Avg Total", "Bull %", "Bear %", "Side %")
+
+
+def report_section(monthly: DataFrame, tag: str) -> DataFrame:
+    """One measure's seven monthly columns under their report labels (``p`` or ``d``)."""
+    return monthly.select(
+        "month_end",
+        "month",
+        *[F.col(c).alias(label) for c, label in zip(CLASS_COLUMNS[tag], SECTION_LABELS)],
+    )

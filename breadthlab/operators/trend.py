@@ -3,10 +3,14 @@
 Averages use prefix sums per symbol: the sum over the last ``w`` trading dates is the
 running sum up to today minus the running sum up to ``day_idx - w``. Both are
 ``UNBOUNDED PRECEDING`` range frames, which Spark evaluates incrementally, so all
-horizons of both measures cost one shuffle, one sort and one pass. Measures are
-decimals, so the subtraction is exact and a value can be compared with its mean
-exactly: ``value * n`` against the window sum. A flat series therefore stays
-sideways, and a value equal to any of its averages is sideways.
+horizons of both measures cost one shuffle, one sort and one pass.
+
+Measures are fixed-point decimals; the windows work on their unscaled value (the
+decimal times ``10^scale``) as a 64-bit integer, so every sum is exact, stays in
+fixed-width codegen, and a value can be compared with its mean exactly: ``value * n``
+against the window sum. A flat series therefore stays sideways, and a value equal to
+any of its averages is sideways. Integer overflow fails the job (ANSI arithmetic)
+rather than rounding.
 """
 
 from __future__ import annotations
@@ -15,7 +19,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DoubleType, LongType
+
+from breadthlab.functions import MEASURE_TYPE
 
 # (window in trading dates, minimum non-null values) per horizon; the defaults for
 # both closing price and delivery percentage.
@@ -26,6 +32,14 @@ SUFFIX = {"price": "p", "delivery": "d"}
 
 BULLISH, BEARISH, SIDEWAYS = "bullish", "bearish", "sideways"
 
+# Unscaled units per measure unit (10^scale of the measure decimal type).
+UNITS = 10 ** MEASURE_TYPE.scale
+
+
+def unscaled(c: Column) -> Column:
+    """The measure as an exact integer count of its smallest unit."""
+    return (c * F.lit(UNITS)).cast(LongType())
+
 
 def _frames(partition: Sequence[str] = ()):
     by_symbol = Window.partitionBy(*partition, "symbol").orderBy("day_idx")
@@ -39,7 +53,8 @@ def window_sums(value: Column, window: int, partition: Sequence[str] = ()) -> tu
     """
     upto, by_symbol = _frames(partition)
     before = by_symbol.rangeBetween(Window.unboundedPreceding, -window)
-    s = F.coalesce(F.sum(value).over(upto), F.lit(0)) - F.coalesce(F.sum(value).over(before), F.lit(0))
+    units = unscaled(value)
+    s = F.coalesce(F.sum(units).over(upto), F.lit(0)) - F.coalesce(F.sum(units).over(before), F.lit(0))
     n = F.count(value).over(upto) - F.coalesce(F.count(value).over(before), F.lit(0))
     return s, n.cast(LongType())
 
@@ -47,7 +62,7 @@ def window_sums(value: Column, window: int, partition: Sequence[str] = ()) -> tu
 def add_window_stats(df: DataFrame, value_col: str, tag: str,
                      horizons: Sequence[tuple[int, int]],
                      partition: Sequence[str] = ()) -> DataFrame:
-    """Add ``{tag}_s{w}`` (exact sum) and ``{tag}_n{w}`` (count) for each horizon."""
+    """Add ``{tag}_s{w}`` (exact unscaled sum) and ``{tag}_n{w}`` (count) for each horizon."""
     cols = {}
     for w, _ in horizons:
         s, n = window_sums(F.col(value_col), w, partition)
@@ -66,10 +81,10 @@ def eligible_expr(value_col: str, tag: str, horizons: Sequence[tuple[int, int]])
 
 def trend_expr(value_col: str, tag: str, horizons: Sequence[tuple[int, int]]) -> Column:
     """``bullish`` / ``bearish`` / ``sideways`` by strict exact comparison; null if ineligible."""
-    v = F.col(value_col)
+    v = unscaled(F.col(value_col))
     above = below = None
     for w, _ in horizons:
-        scaled = v * F.col(f"{tag}_n{w}").cast(IntegerType())
+        scaled = v * F.col(f"{tag}_n{w}")
         s = F.col(f"{tag}_s{w}")
         above = (scaled > s) if above is None else above & (scaled > s)
         below = (scaled < s) if below is None else below & (scaled < s)
@@ -84,7 +99,8 @@ def trend_expr(value_col: str, tag: str, horizons: Sequence[tuple[int, int]]) ->
 def average_expr(tag: str, window: int, minimum: int) -> Column:
     """The mean as a double, null below the minimum of observations."""
     n = F.col(f"{tag}_n{window}")
-    return F.when(n >= minimum, F.col(f"{tag}_s{window}").cast(DoubleType()) / n)
+    total = F.col(f"{tag}_s{window}").cast(DoubleType()) / F.lit(float(UNITS))
+    return F.when(n >= minimum, total / n)
 
 
 def moving_averages(indexed: DataFrame, measure: str,

@@ -45,13 +45,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
-    The checkpoint keeps the plan's partitioning, so downstream windows by symbol need
-    no new shuffle.
+    The checkpoint records the hash partitioning of the plan's last shuffle (the panel
+    is partitioned by symbol), so the per-symbol windows downstream read it in place
+    with no second shuffle. Adaptive execution would hide that partitioning behind its
+    runtime re-planning, so this one stage is planned statically; every later stage
+    still runs adaptively.
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return df.checkpoint(eager=True)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def store_rows(staged: DataFrame, buckets: int = STORE_BUCKETS_PER_DATE) -> DataFrame:
