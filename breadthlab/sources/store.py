@@ -13,16 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from breadthlab.operators.ingest import collapse_repeats
 from breadthlab.operators.breadth import DAILY_COLUMNS, MEASURE_COLUMNS
 
-# Files per date partition of the clean store: rows of one date are spread over this
-# many buckets by a hash of the symbol, so a large day is written by several tasks.
-STORE_BUCKETS_PER_DATE = 1
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables.
 
@@ -62,31 +56,30 @@ def materialize(df: DataFrame) -> DataFrame:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
-def store_rows(staged: DataFrame, buckets: int = STORE_BUCKETS_PER_DATE) -> DataFrame:
+def store_rows(staged: DataFrame) -> DataFrame:
     """Staged EQ rows, one per ``(date, symbol)``, laid out for a date-partitioned write.
 
-    Rows are shuffled once by ``(date, bucket)``, where the bucket is a hash of the
-    symbol; the same shuffle serves the repeated-key check, which groups by
-    ``(date, bucket, symbol)``. All columns of the file row are kept as ``fields``.
+    Repeated lines collapse (and repeated keys fail) in an aggregate by
+    ``(date, symbol)``, which spreads even a very large day across all tasks. The
+    result is then rebalanced by date: adaptive execution packs small days together
+    and splits a large day into several files, so no writer task holds a hot day
+    alone. All columns of the file row are kept as ``fields``.
     """
     fields = F.zip_with("names", "cells", lambda n, c: F.struct(n.alias("name"), c.alias("value")))
-    rows = staged.withColumn("fields", fields).withColumn(
-        "bucket", F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast(IntegerType())
-    )
     collapsed = collapse_repeats(
-        rows.repartition("date", "bucket"),
-        ["date", "bucket", "symbol"],
+        staged.withColumn("fields", fields),
+        ["date", "symbol"],
         extra=["file_id", "line_no", "source", "segment", "fields"],
     )
-    return collapsed.select(
+    return collapsed.hint("rebalance", "date").select(
         "date", "symbol", "close_price", "deliv_per", "file_id", "line_no", "source", "segment", "fields"
     )
 
 
-def write_clean_days(staged: DataFrame, path: str, buckets: int = STORE_BUCKETS_PER_DATE) -> None:
+def write_clean_days(staged: DataFrame, path: str) -> None:
     """Write (or replace) the date partitions present in ``staged`` under ``path``."""
     (
-        store_rows(staged, buckets)
+        store_rows(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
