@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breadthlab.operators.breadth import (
+    DAILY_COLUMNS,
     combined_breadth,
     filter_report_range,
     monthly_breadth,
@@ -111,11 +112,13 @@ def monthly_reports_by_as_of(panel: DataFrame, as_of_dates: Sequence[dt.date | s
                              horizons: Horizons = DEFAULT_HORIZONS) -> DataFrame:
     """The monthly report as issued at each of several as-of dates, in one job.
 
-    Each as-of date sees only its own data window, and windows of neighbouring as-of
-    dates overlap, so the panel rows are replicated once per as-of date whose window
-    holds them (a broadcast join against the small list of windows) and every
-    downstream step carries ``as_of`` as an extra key: the calendar, the per-symbol
-    windows and both aggregates are computed per ``(as_of, ...)`` in the same stages.
+    Each run sees only its own data window ``[data_start, as_of]``. A window of ``w``
+    trading dates ending on a report date that lies wholly inside the run's data window
+    sees exactly what it sees over all history, so that date's daily row is the
+    full-history row. Only report dates within the longest horizon of the run's first
+    trading date (their windows are cut short by the run's start) are recomputed from
+    the run's own rows. The full history is classified once; the panel rows are copied
+    per run only for runs that have such dates, and only up to the last of them.
     """
     spark = panel.sparkSession
     rows = []
@@ -123,13 +126,53 @@ def monthly_reports_by_as_of(panel: DataFrame, as_of_dates: Sequence[dt.date | s
         data_start, report_start, end = report_bounds(a, report_days, warmup_days)
         rows.append((end, data_start, report_start))
     runs = spark.createDataFrame(rows, "as_of date, data_start date, report_start date")
-    cut = panel.join(
-        F.broadcast(runs),
-        (panel["date"] >= runs["data_start"]) & (panel["date"] <= runs["as_of"]),
-    ).drop("data_start")
+    reach = max(w for w, _ in horizons)
+    # No run sees rows outside the union of their data windows.
+    panel = filter_report_range(panel, min(r[1] for r in rows), max(r[0] for r in rows))
+    cal = trading_calendar(panel)
+
+    # Per run: its first trading date, the first date whose windows are complete, and
+    # the first report date. One row per run, computed against the small calendar.
+    in_run = (cal["date"] >= runs["data_start"]) & (cal["date"] <= runs["as_of"])
+    bounds = (
+        runs.join(F.broadcast(cal), in_run)
+        .groupBy("as_of", "data_start", "report_start")
+        .agg(
+            F.min("day_idx").alias("first_idx"),
+            F.min(F.when(F.col("date") >= F.col("report_start"), F.col("day_idx"))).alias("report_idx"),
+        )
+        .withColumn(
+            "whole_from",
+            F.when(F.col("first_idx") > 1, F.col("first_idx") + reach - 1).otherwise(F.col("first_idx")),
+        )
+    )
+
+    history = combined_breadth(classify(with_day_index(panel, cal), {"price": horizons, "delivery": horizons}))
+    whole = (
+        history.join(F.broadcast(cal), "date")
+        .join(
+            F.broadcast(bounds),
+            (F.col("date") >= F.col("report_start")) & (F.col("date") <= F.col("as_of"))
+            & (F.col("day_idx") >= F.col("whole_from")),
+        )
+        .select("as_of", *DAILY_COLUMNS)
+    )
+
+    # Runs with report dates before ``whole_from``: their rows up to that point, per run.
+    short = bounds.where(F.col("report_idx") < F.col("whole_from")).select(
+        "as_of", "data_start", "report_start", "whole_from"
+    )
+    if short.isEmpty():
+        return monthly_breadth(whole, ("as_of",))
+    indexed = with_day_index(panel, cal)
+    cut = indexed.join(
+        F.broadcast(short),
+        (indexed["date"] >= short["data_start"]) & (indexed["date"] <= short["as_of"])
+        & (indexed["day_idx"] < short["whole_from"]),
+    ).drop("data_start", "whole_from", "day_idx")
     classified = classify_by_group(cut, "as_of", horizons)
-    daily = combined_breadth_by(classified, "as_of").where(F.col("date") >= F.col("report_start"))
-    return monthly_breadth(daily.drop("report_start"), ("as_of",))
+    partial = combined_breadth_by(classified, "as_of").where(F.col("date") >= F.col("report_start"))
+    return monthly_breadth(whole.unionByName(partial.drop("report_start")), ("as_of",))
 
 
 def classify_by_group(panel: DataFrame, group: str, horizons: Horizons) -> DataFrame:
