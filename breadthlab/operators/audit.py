@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
 from breadthlab.functions import file_date, is_plain_number, parse_measure, strip_ws
 from breadthlab.operators.ingest import EQUITY_SERIES, equity_rows, staged_rows
+from breadthlab.sources.store import materialize
 from breadthlab.sources.dayfiles import (
     CLOSE,
     DATE1,
@@ -59,24 +60,30 @@ def ingest_audit(spine: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def _bound_counted(manifest: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    copies = copies_with_layout(manifest, lines)
-    bound = bind_lines(lines.dropDuplicates(["file_id", "line_no"]), copies, manifest)
-    return copies, bound
-
-
 def file_quality_report(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per counted copy: data lines, EQ rows, layout flags, unparsable measures, chosen."""
-    copies, bound = _bound_counted(manifest, lines)
+    """Per counted copy: data lines, EQ rows, layout flags, unparsable measures, chosen.
+
+    Each line is reduced to three flags before repeated lines are removed, so that
+    shuffle carries two integers and three booleans per line, never its text.
+    """
+    copies = copies_with_layout(manifest, lines)
+    bound = bind_lines(lines, copies, manifest)
     is_eq = F.coalesce(strip_ws(cell(SERIES)) == EQUITY_SERIES, F.lit(False))
     has_close = F.array_contains("names", CLOSE)
     has_deliv = F.array_contains("names", DELIV)
     bad = lambda name, present: is_eq & present & ~F.coalesce(is_plain_number(cell(name)), F.lit(False))
-    per_copy = bound.groupBy("file_id").agg(
+    flags = bound.select(
+        "file_id",
+        "line_no",
+        is_eq.alias("_eq"),
+        bad(CLOSE, has_close).alias("_bad_close"),
+        bad(DELIV, has_deliv).alias("_bad_deliv"),
+    ).dropDuplicates(["file_id", "line_no"])
+    per_copy = flags.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(is_eq).alias("eq_rows"),
-        F.count_if(bad(CLOSE, has_close)).alias("bad_close"),
-        F.count_if(bad(DELIV, has_deliv)).alias("bad_deliv"),
+        F.count_if("_eq").alias("eq_rows"),
+        F.count_if("_bad_close").alias("bad_close"),
+        F.count_if("_bad_deliv").alias("bad_deliv"),
     )
     chosen = choose_copies(copies).select("file_id", F.lit(True).alias("chosen"))
     zero = F.lit(0).cast(LongType())
@@ -287,16 +294,34 @@ def date_mismatch_rows(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+# Largest number of repeated line keys broadcast to the second pass of
+# :func:`repeated_lines` (two integers each); above it that pass joins by shuffle.
+BROADCAST_MAX_REPEATED_KEYS = 2_000_000
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """``(file_id, line_no)`` written more than once, and whether all copies match."""
-    return (
+    """``(file_id, line_no)`` written more than once, and whether all copies match.
+
+    Two passes over the lines. The first counts copies per key with a partial
+    aggregate over the two integer columns only; the second reads the text of just
+    the repeated keys (a broadcast semi-join while their number is under the limit)
+    and compares it. Texts of lines written once never leave their scan task.
+    """
+    counts = (
         lines.groupBy("file_id", "line_no")
-        .agg(
-            F.count(F.lit(1)).cast(LongType()).alias("n"),
-            (F.min("line") == F.max("line")).alias("same_text"),
-        )
+        .agg(F.count(F.lit(1)).cast(LongType()).alias("n"))
         .where(F.col("n") > 1)
     )
+    repeated = materialize(counts)
+    keys = repeated.select("file_id", "line_no")
+    if repeated.count() <= BROADCAST_MAX_REPEATED_KEYS:
+        keys = F.broadcast(keys)
+    same = (
+        lines.join(keys, ["file_id", "line_no"], "left_semi")
+        .groupBy("file_id", "line_no")
+        .agg((F.min("line") == F.max("line")).alias("same_text"))
+    )
+    return repeated.join(same, ["file_id", "line_no"]).select("file_id", "line_no", "n", "same_text")
 
 
 def _landing_lags(manifest: DataFrame) -> DataFrame:

@@ -59,9 +59,12 @@ def equity_rows(bound: DataFrame) -> DataFrame:
 
 
 def filter_series(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """EQ rows of the chosen copy of each day, one per distinct line, raw measure cells."""
+    """EQ rows of the chosen copy of each day, one per distinct line, raw measure cells.
+
+    Repeated lines are removed after the series filter, so only EQ rows are shuffled.
+    """
     copies = chosen_copies(manifest, lines)
-    bound = bind_lines(lines.dropDuplicates(["file_id", "line_no"]), copies, manifest)
+    bound = bind_lines(lines, copies, manifest)
     return equity_rows(bound).select(
         "date",
         F.col("file_id").cast(LongType()).alias("file_id"),
@@ -69,7 +72,7 @@ def filter_series(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         "symbol",
         cell(CLOSE).alias("close_text"),
         cell(DELIV).alias("deliv_text"),
-    )
+    ).dropDuplicates(["file_id", "line_no"])
 
 
 def staged_rows(manifest: DataFrame, lines: DataFrame) -> DataFrame:
@@ -151,9 +154,11 @@ def ingest_day_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 def duplicate_keys(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Symbols with more than one EQ row within one counted copy, chosen or not."""
     copies = copies_with_layout(manifest, lines)
-    bound = bind_lines(lines.dropDuplicates(["file_id", "line_no"]), copies, manifest)
+    bound = bind_lines(lines, copies, manifest)
     return (
         equity_rows(bound)
+        .select("file_id", "date", "source", "symbol", "line_no")
+        .dropDuplicates(["file_id", "line_no"])
         .groupBy("file_id", "date", "source", "symbol")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)

@@ -175,9 +175,11 @@ def scan_day_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
     One row per ``(file_id, line_no)``; cells are raw (untrimmed), null where the header
     lacks the name. ``has_close`` tells whether the header names ``CLOSE_PRICE``.
+    Repeated lines are removed after the cells are picked, so the shuffle that finds
+    them carries four cells per line rather than the whole text.
     """
     copies = copies_with_layout(manifest, lines)
-    bound = bind_lines(lines.dropDuplicates(["file_id", "line_no"]), copies, manifest)
+    bound = bind_lines(lines, copies, manifest)
     return bound.select(
         "date",
         F.col("file_id").cast(LongType()).alias("file_id"),
@@ -189,7 +191,7 @@ def scan_day_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         cell(CLOSE).alias("close_text"),
         cell(DELIV).alias("deliv_text"),
         F.array_contains("names", CLOSE).alias("has_close"),
-    )
+    ).dropDuplicates(["file_id", "line_no"])
 
 
 # DuckDB statement of the same rules, over tables registered under their own names;

@@ -1,4 +1,8 @@
-"""Every job with a fixed result agrees with its DuckDB statement on the sf0.01 tables."""
+"""Every job with a fixed result agrees with its DuckDB statement.
+
+It runs on the sf0.01 tables and on the small copy with nulls, repeated lines and
+repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +20,9 @@ TABLES = ("dayfile_manifest", "dayfile_lines", "close_history_wide", "deliv_hist
 STATEMENTS = all_statements()
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
