@@ -21,6 +21,10 @@ from breadthlab.functions import parse_measure
 
 DATE_KEY = "DATE"
 
+# Largest number of symbols whose numbering (one short row each) is broadcast to the
+# panel when a matrix is exported; above it the join shuffles.
+BROADCAST_MAX_SYMBOLS = 1_000_000
+
 
 def unpivot_matrix_lines(lines: DataFrame, value_name: str) -> DataFrame:
     """Long rows ``(date, symbol, <value_name>)`` from ``(line_no, line)`` rows of a matrix.
@@ -82,13 +86,14 @@ def matrix_lines(panel: DataFrame, measure: str) -> DataFrame:
         "symbol", F.row_number().over(Window.orderBy("symbol")).cast(IntegerType()).alias("pos")
     )
     n_symbols = numbered.count()
+    symbols = F.broadcast(numbered) if n_symbols <= BROADCAST_MAX_SYMBOLS else numbered
     header = numbered.agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("pos", "symbol"))), lambda x: x["symbol"]),
             ",",
         ).alias("names")
     ).select(F.lit(0).alias("line_no"), F.concat_ws(",", F.lit(DATE_KEY), "names").alias("line"))
-    values = panel.where(F.col(measure).isNotNull()).join(F.broadcast(numbered), "symbol")
+    values = panel.where(F.col(measure).isNotNull()).join(symbols, "symbol")
     per_date = values.groupBy("date").agg(
         F.map_from_entries(F.collect_list(F.struct("pos", F.col(measure).cast("string")))).alias("m")
     )
@@ -105,11 +110,15 @@ def matrix_lines(panel: DataFrame, measure: str) -> DataFrame:
 
 
 def write_matrix(panel: DataFrame, measure: str, path: str) -> None:
-    """Write a date-sorted wide CSV of ``measure`` (header ``DATE,<symbols>``) as one file."""
+    """Write a date-sorted wide CSV of ``measure`` (header ``DATE,<symbols>``) under ``path``.
+
+    The lines are range-partitioned by line number, so the part files, taken in name
+    order, are the CSV: the first holds the header and the earliest dates. No task
+    holds more than its range of dates.
+    """
     (
         matrix_lines(panel, measure)
-        .repartition(1)
-        .sortWithinPartitions("line_no")
+        .orderBy("line_no")
         .select("line")
         .write.mode("overwrite")
         .text(path)

@@ -65,6 +65,7 @@ def test_matrix_round_trip_on_the_full_grid(spark, tmp_path):
     assert back[(D(2024, 1, 2), "ABC")] == Decimal("2.0000")
     assert back[(D(2024, 1, 3), "B.X")] == Decimal("3.2500")
     assert back[(D(2024, 1, 4), "NA")] is None
-    first_line = (tmp_path / "close").glob("part-*")
-    text = next(iter(first_line)).read_text().splitlines()
-    assert text[0] == "DATE,ABC,B.X,NA,abc" and text[1].startswith("2024-01-02,")
+    parts = sorted((tmp_path / "close").glob("part-*"))
+    text = [line for part in parts for line in part.read_text().splitlines()]
+    assert text[0] == "DATE,ABC,B.X,NA,abc"
+    assert [line.split(",")[0] for line in text[1:]] == ["2024-01-02", "2024-01-03", "2024-01-04"]
