@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 # The calendar has one row per trading date (about 250 a year), whatever the number of
-# instruments, so it is always broadcast to the panel. Above this many dates the join
-# shuffles instead.
-BROADCAST_MAX_DATES = 100_000
+# instruments, so it is always broadcast to the panel. Its size has a hard bound: dates
+# come from ``ddMMyyyy`` file names restricted to weekdays, so there are at most
+# 261 * 10_000 of them (about 2.6 million rows of 12 bytes), and in practice a few
+# thousand.
 
 
 def trading_calendar(panel: DataFrame) -> DataFrame:
