@@ -225,6 +225,15 @@ def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return audit.symbol_coverage(_classified(spark, folder))
 
 
+def symbol_trend_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive trading dates per symbol and measure in one trend class.
+
+    Tells lasting trends from one-day flips: each row is one run with its first and
+    last date and its length in trading dates.
+    """
+    return plans.symbol_trend_runs(_panel(spark, folder))
+
+
 def delivery_zero_days(spark: SparkSession, folder: str) -> DataFrame:
     """Dates whose delivery breadth is zeros."""
     return audit.delivery_zero_days(plans.full_history_breadth(_panel(spark, folder)))

@@ -108,6 +108,20 @@ SYMBOL_COVERAGE_SQL = f"""SELECT symbol, min(date) AS first_date, max(date) AS l
     min(date) FILTER (WHERE eligible_d) AS first_deliv_eligible
 FROM ({_CLASSIFIED}) GROUP BY symbol"""
 
+SYMBOL_TREND_RUNS_SQL = f"""WITH c AS ({_CLASSIFIED}),
+cal AS (SELECT date, row_number() OVER (ORDER BY date) AS day_idx FROM (SELECT DISTINCT date FROM c)),
+states AS (
+    SELECT 'price' AS measure, symbol, date, trend_p AS trend FROM c WHERE trend_p IS NOT NULL
+    UNION ALL
+    SELECT 'delivery', symbol, date, trend_d FROM c WHERE trend_d IS NOT NULL
+),
+islands AS (
+    SELECT s.*, cal.day_idx - row_number() OVER (PARTITION BY measure, symbol, trend ORDER BY s.date) AS island
+    FROM states s JOIN cal USING (date)
+)
+SELECT measure, symbol, trend, min(date) AS start_date, max(date) AS end_date, count(*)::BIGINT AS days
+FROM islands GROUP BY measure, symbol, trend, island"""
+
 DELIVERY_ZERO_DAYS_SQL = f"SELECT date, total_p FROM ({_full_daily()}) WHERE total_d = 0"
 
 DROPPED_DATES_SQL = f"""SELECT date, count(*)::BIGINT AS n_rows, count(close_price)::BIGINT AS n_close,
@@ -337,6 +351,7 @@ def all_statements() -> dict[str, str]:
         "incremental_breadth_update": INCREMENTAL_BREADTH_UPDATE_SQL,
         "breadth_for_range": BREADTH_FOR_RANGE_SQL,
         "symbol_coverage": SYMBOL_COVERAGE_SQL,
+        "symbol_trend_runs": SYMBOL_TREND_RUNS_SQL,
         "delivery_zero_days": DELIVERY_ZERO_DAYS_SQL,
         "dropped_dates": DROPPED_DATES_SQL,
         "eligibility_counts": ELIGIBILITY_COUNTS_SQL,

@@ -153,6 +153,38 @@ def trend_states(indexed: DataFrame, measure: str,
     )
 
 
+def trend_runs(classified: DataFrame) -> DataFrame:
+    """Runs of consecutive trading dates on which a symbol keeps one trend class.
+
+    ``classified`` carries ``day_idx`` and both measures' ``trend_p`` / ``trend_d``.
+    A run ends where the class changes, where the symbol is not eligible, or where it
+    has no row on a trading date. Gaps and islands: within ``(measure, symbol, trend)``
+    in date order, ``day_idx`` minus the row's rank is constant along a run. The
+    windows and the aggregate are keyed by symbol first, so they reuse the panel's
+    partitioning by symbol; a symbol holds at most one row per trading date and
+    measure, so no group outgrows the calendar.
+    """
+    pairs = F.array(
+        F.struct(F.lit("price").alias("measure"), F.col("trend_p").alias("trend")),
+        F.struct(F.lit("delivery").alias("measure"), F.col("trend_d").alias("trend")),
+    )
+    states = (
+        classified.select("symbol", "date", "day_idx", F.inline(pairs))
+        .where(F.col("trend").isNotNull())
+    )
+    rank = F.row_number().over(Window.partitionBy("symbol", "measure", "trend").orderBy("day_idx"))
+    islands = states.withColumn("_island", F.col("day_idx") - rank)
+    return (
+        islands.groupBy("symbol", "measure", "trend", "_island")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count(F.lit(1)).cast(LongType()).alias("days"),
+        )
+        .select("measure", "symbol", "trend", "start_date", "end_date", "days")
+    )
+
+
 def dense_grid_sql(panel_cte: str, horizons: Sequence[tuple[int, int]] = DEFAULT_HORIZONS,
                    source: str = "panel") -> str:
     """DuckDB statement of the windows over a dense date-by-symbol grid with ROWS frames.

@@ -21,7 +21,7 @@ from breadthlab.operators.breadth import (
     round_daily,
 )
 from breadthlab.operators.calendar import trading_calendar, with_day_index
-from breadthlab.operators.trend import DEFAULT_HORIZONS, classify
+from breadthlab.operators.trend import DEFAULT_HORIZONS, classify, trend_runs
 
 Horizons = Sequence[tuple[int, int]]
 
@@ -41,6 +41,14 @@ def classified_panel(panel: DataFrame, price_horizons: Horizons = DEFAULT_HORIZO
     return classify(indexed_panel(panel), {"price": price_horizons, "delivery": delivery_horizons})
 
 
+def symbol_trend_runs(panel: DataFrame, price_horizons: Horizons = DEFAULT_HORIZONS,
+                      delivery_horizons: Horizons = DEFAULT_HORIZONS) -> DataFrame:
+    """Per symbol and measure, the runs of consecutive trading dates in one trend class."""
+    classified = classify(indexed_panel(panel), {"price": price_horizons, "delivery": delivery_horizons},
+                          keep=["day_idx"])
+    return trend_runs(classified)
+
+
 def full_history_breadth(panel: DataFrame, price_horizons: Horizons = DEFAULT_HORIZONS,
                          delivery_horizons: Horizons = DEFAULT_HORIZONS) -> DataFrame:
     """Daily price and delivery breadth over all history, unrounded."""
