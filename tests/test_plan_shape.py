@@ -1,19 +1,45 @@
-"""The physical plan of the analytic path: no Python, one window pass, pruned scans."""
+"""The physical plans: no Python, one window pass, pruned scans, no text in shuffles."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
 
 import pytest
 
-from breadthlab.operators.ingest import ingest_day_files
+from breadthlab.operators import audit
+from breadthlab.operators.ingest import duplicate_keys, filter_series, ingest_day_files
 from breadthlab.plans.breadth import full_history_breadth
+from breadthlab.sources.dayfiles import scan_day_files
 from breadthlab.sources.store import materialize
 from breadthlab.sources.tables import day_file_tables
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, mode="simple"):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
+
+
+def _text_in_shuffles(df):
+    """Plan lines that put the raw ``line`` text into a shuffle.
+
+    That is an exchange whose input holds ``line`` itself, or a partial aggregate
+    whose buffer is the bare ``line`` (as a dedup of raw lines builds), since that
+    buffer is what the exchange above it carries.
+    """
+    found = []
+    for block in _plan(df, "formatted").split("\n\n"):
+        head = block.strip()
+        for line in block.splitlines():
+            if re.match(r"\(\d+\) (Shuffle|Exchange)", head) and line.startswith("Input") and re.search(r"\bline#", line):
+                found.append(line)
+            if line.startswith("Functions") and re.search(r"partial_\w+\(line#", line):
+                found.append(line)
+    return found
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +66,13 @@ def test_windows_reuse_the_panel_partitioning(tables):
 def test_line_scan_reads_only_needed_columns(plan):
     scans = [line for line in plan.splitlines() if "dayfile_lines" in line and "ReadSchema" in line]
     assert scans and all("struct<file_id:bigint,line_no:int,line:string>" in s or "line_no" in s for s in scans)
+
+
+@pytest.mark.parametrize("job", [scan_day_files, filter_series, duplicate_keys, audit.file_quality_report])
+def test_no_shuffle_carries_line_text(tables, job):
+    assert _text_in_shuffles(job(*tables)) == []
+
+
+def test_text_check_sees_a_dedup_of_raw_lines(tables):
+    _, lines = tables
+    assert _text_in_shuffles(lines.dropDuplicates(["file_id", "line_no"]))
