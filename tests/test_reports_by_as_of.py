@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 import random
 from decimal import Decimal
 
@@ -52,3 +55,18 @@ def test_matches_separate_runs(spark, warmup_days):
     got_rows = sorted(got.collect())
     assert got_rows == sorted(want.collect())
     assert len(got_rows) > 20
+
+
+def _explain(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_panel_is_copied_per_run_only_where_windows_are_cut(spark):
+    panel = _panel(spark)
+    ends = [dt.date(2021, 6, 30), dt.date(2021, 12, 31)]
+    per_run_window = re.compile(r"windowspecdefinition\(as_of#")
+    assert not per_run_window.search(_explain(monthly_reports_by_as_of(panel, ends, 365, 500)))
+    assert per_run_window.search(_explain(monthly_reports_by_as_of(panel, ends, 365, 0)))
