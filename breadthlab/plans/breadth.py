@@ -140,9 +140,9 @@ def monthly_reports_by_as_of(panel: DataFrame, as_of_dates: Sequence[dt.date | s
     cal = trading_calendar(panel)
 
     # Per run: its first trading date, the first date whose windows are complete, and
-    # the first report date. One row per run, computed against the small calendar.
+    # the first report date. One row per as-of date, so it is collected and reused.
     in_run = (cal["date"] >= runs["data_start"]) & (cal["date"] <= runs["as_of"])
-    bounds = (
+    bound_rows = (
         runs.join(F.broadcast(cal), in_run)
         .groupBy("as_of", "data_start", "report_start")
         .agg(
@@ -153,12 +153,16 @@ def monthly_reports_by_as_of(panel: DataFrame, as_of_dates: Sequence[dt.date | s
             "whole_from",
             F.when(F.col("first_idx") > 1, F.col("first_idx") + reach - 1).otherwise(F.col("first_idx")),
         )
+        .collect()
     )
+    bound_schema = "as_of date, data_start date, report_start date, first_idx int, report_idx int, whole_from int"
+    bounds = spark.createDataFrame(bound_rows, bound_schema)
 
-    history = combined_breadth(classify(with_day_index(panel, cal), {"price": horizons, "delivery": horizons}))
+    indexed = with_day_index(panel, cal)
+    classified = classify(indexed, {"price": horizons, "delivery": horizons}, keep=["day_idx"])
+    history = combined_breadth(classified, extra_keys=["day_idx"])
     whole = (
-        history.join(F.broadcast(cal), "date")
-        .join(
+        history.join(
             F.broadcast(bounds),
             (F.col("date") >= F.col("report_start")) & (F.col("date") <= F.col("as_of"))
             & (F.col("day_idx") >= F.col("whole_from")),
@@ -167,12 +171,14 @@ def monthly_reports_by_as_of(panel: DataFrame, as_of_dates: Sequence[dt.date | s
     )
 
     # Runs with report dates before ``whole_from``: their rows up to that point, per run.
-    short = bounds.where(F.col("report_idx") < F.col("whole_from")).select(
+    short_rows = [
+        r for r in bound_rows if r.report_idx is not None and r.report_idx < r.whole_from
+    ]
+    if not short_rows:
+        return monthly_breadth(whole, ("as_of",))
+    short = spark.createDataFrame(short_rows, bound_schema).select(
         "as_of", "data_start", "report_start", "whole_from"
     )
-    if short.isEmpty():
-        return monthly_breadth(whole, ("as_of",))
-    indexed = with_day_index(panel, cal)
     cut = indexed.join(
         F.broadcast(short),
         (indexed["date"] >= short["data_start"]) & (indexed["date"] <= short["as_of"])
