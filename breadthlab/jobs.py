@@ -334,9 +334,22 @@ def unpivot_deliv_history(spark: SparkSession, folder: str) -> DataFrame:
     return _history(spark, folder, "deliv_per")
 
 
+def _aligned_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The aligned stored history and the dates it holds (the dates both matrices have)."""
+    close_lines = read_table(spark, folder, "close_history_wide")
+    deliv_lines = read_table(spark, folder, "deliv_history_wide")
+    common = wide.unpivoted_dates(close_lines).intersect(wide.unpivoted_dates(deliv_lines))
+    aligned = wide.align_history(
+        wide.unpivot_matrix_lines(close_lines, "close_price"),
+        wide.unpivot_matrix_lines(deliv_lines, "deliv_per"),
+        common,
+    )
+    return aligned, common
+
+
 def align_history(spark: SparkSession, folder: str) -> DataFrame:
     """The two stored matrices joined on common dates, every symbol of either."""
-    return wide.align_history(_history(spark, folder, "close_price"), _history(spark, folder, "deliv_per"))
+    return _aligned_history(spark, folder)[0]
 
 
 def history_and_files_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,9 +361,8 @@ def history_and_files_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stored history plus every day-file date it lacks, one row per (date, symbol)."""
-    stored = align_history(spark, folder)
+    stored, held = _aligned_history(spark, folder)
     m, l = day_file_tables(spark, folder)
-    held = stored.select("date").distinct()
     pending_copies = m.withColumn("_d", dayfiles.file_date("file_name")).join(
         F.broadcast(held.withColumnRenamed("date", "_d")), "_d", "left_anti"
     ).drop("_d")

@@ -62,13 +62,31 @@ def matrix_dates(lines: DataFrame) -> DataFrame:
     )
 
 
-def align_history(close_long: DataFrame, deliv_long: DataFrame) -> DataFrame:
+def unpivoted_dates(lines: DataFrame) -> DataFrame:
+    """The dates :func:`unpivot_matrix_lines` gives rows for, found without unpivoting.
+
+    A data line gives rows when its date parses and it has a cell after the date, as
+    long as the header names at least one symbol; the header check reads one line.
+    """
+    header_has_symbols = lines.where((F.col("line_no") == 0) & F.col("line").contains(",")).limit(1).count() > 0
+    dates = (
+        lines.where((F.col("line_no") > 0) & F.col("line").contains(","))
+        .select(F.try_to_date(F.substring_index("line", ",", 1), "yyyy-MM-dd").alias("date"))
+        .where(F.col("date").isNotNull())
+    )
+    return dates.distinct() if header_has_symbols else dates.limit(0)
+
+
+def align_history(close_long: DataFrame, deliv_long: DataFrame, common: DataFrame | None = None) -> DataFrame:
     """One panel from the two matrices on the dates both have, every symbol of either.
 
     The common dates are a few hundred rows and are broadcast to both sides; the
-    measures are then combined with a full outer join on ``(date, symbol)``.
+    measures are then combined with a full outer join on ``(date, symbol)``. Pass
+    ``common`` when the dates are known (see :func:`unpivoted_dates`), so that neither
+    matrix is unpivoted a second time just for its dates.
     """
-    common = close_long.select("date").distinct().intersect(deliv_long.select("date").distinct())
+    if common is None:
+        common = close_long.select("date").distinct().intersect(deliv_long.select("date").distinct())
     c = close_long.join(F.broadcast(common), "date", "left_semi")
     d = deliv_long.join(F.broadcast(common), "date", "left_semi")
     return c.join(d, ["date", "symbol"], "full").select("date", "symbol", "close_price", "deliv_per")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from breadthlab.operators.ingest import PANEL_SCHEMA
-from breadthlab.sources.wide import align_history, read_matrix, unpivot_matrix_lines, write_matrix
+from breadthlab.sources.wide import align_history, read_matrix, unpivot_matrix_lines, unpivoted_dates, write_matrix
 
 D = dt.date
 
@@ -69,3 +71,15 @@ def test_matrix_round_trip_on_the_full_grid(spark, tmp_path):
     text = [line for part in parts for line in part.read_text().splitlines()]
     assert text[0] == "DATE,ABC,B.X,NA,abc"
     assert [line.split(",")[0] for line in text[1:]] == ["2024-01-02", "2024-01-03", "2024-01-04"]
+
+
+@pytest.mark.parametrize("header", ["DATE,A,NA", "DATE"])
+def test_unpivoted_dates_are_the_unpivot_dates(spark, header):
+    lines = spark.createDataFrame(
+        [(0, header), (1, "2019-01-01,1.5,"), (2, "2019-01-02"), (3, "bad,2"), (4, "2019-01-03,,"),
+         (5, "2019-01-01,1.5,"), (6, "2019-01-04,")],
+        "line_no int, line string",
+    )
+    want = {r.date for r in unpivot_matrix_lines(lines, "v").select("date").distinct().collect()}
+    got = [r.date for r in unpivoted_dates(lines).collect()]
+    assert sorted(got) == sorted(want) and len(got) == len(set(got))
