@@ -9,6 +9,7 @@ replaces it and leaves every other day alone.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,21 @@ from pyspark.sql import functions as F
 from breadthlab.operators.ingest import collapse_repeats
 from breadthlab.operators.breadth import DAILY_COLUMNS, MEASURE_COLUMNS
 
+
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables.
+    """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    This is ``spark.checkpoint.dir``. Where the session has none, a folder inside the
-    SQL warehouse (also shared by every executor) is used and set as the session's
-    checkpoint folder.
+    Only a session in local mode, whose driver and executors are one process, may leave
+    it unset; the SQL warehouse then holds these tables. On a cluster that is an error,
+    as a folder on one machine's disk would be invisible to the others.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/breadthlab-checkpoints"
-        spark.sparkContext.setCheckpointDir(folder)
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
