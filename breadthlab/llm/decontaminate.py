@@ -15,14 +15,16 @@ windows; items with the same id count once; items without an id count as one ite
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breadthlab.llm.frames import free_name, written
+from breadthlab.llm.frames import free_name, per_batch, written
 from breadthlab.llm.words import ALPHANUMERIC, Words, split_words
 from breadthlab.sources.tables import read_table
 
@@ -91,6 +93,25 @@ def scan_block(words: Words, index: WindowIndex) -> tuple[list[list[dict]], list
     return spans, [sorted(hit) for hit in items]
 
 
+def scanner(shared: Broadcast) -> Callable[[pa.Array], pa.Array]:
+    """The function that scans one batch of texts for the windows of a broadcast index."""
+    span = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+
+    def scan(batch: pa.Array) -> pa.Array:
+        counts, spans, items = [], [], []
+        for words in split_words(batch, ALPHANUMERIC, lower=True):
+            found = scan_block(words, shared.value)
+            counts.extend(words.counts.tolist())
+            spans.extend(found[0])
+            items.extend(found[1])
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.int64()), pa.array(spans, span), pa.array(items, pa.list_(pa.string()))],
+            names=["n_words", "spans", "items"],
+        )
+
+    return scan
+
+
 def benchmark_blocks(benchmark: DataFrame, size: int, block_chars: int) -> Iterator[WindowIndex]:
     """Indexes over the benchmark, each of about `block_chars` characters of items."""
     benchmark = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text")
@@ -112,23 +133,7 @@ def find_benchmark(
     context = docs.sparkSession.sparkContext
     for number, index in enumerate(benchmark_blocks(benchmark, size, block_chars)):
         shared = context.broadcast(index)
-
-        def scan(texts: Iterator[pa.Array], shared=shared) -> Iterator[pa.Array]:
-            for batch in texts:
-                counts, spans, items = [], [], []
-                for words in split_words(batch, ALPHANUMERIC, lower=True):
-                    found = scan_block(words, shared.value)
-                    counts.extend(words.counts.tolist())
-                    spans.extend(found[0])
-                    items.extend(found[1])
-                span = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-                yield pa.StructArray.from_arrays(
-                    [pa.array(counts, pa.int64()), pa.array(spans, span), pa.array(items, pa.list_(pa.string()))],
-                    names=["n_words", "spans", "items"],
-                )
-
-        scan.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
-        hits = F.arrow_udf(scan, SCAN_TYPE).asNondeterministic()(F.col("text"))
+        hits = per_batch(partial(scanner, shared), SCAN_TYPE, F.col("text"))
         if number == 0:
             docs = docs.withColumn(name, hits)
         else:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from breadthlab.sources.store import run_folder
 
@@ -23,3 +27,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def per_batch(start: Callable[[], Callable[..., pa.Array]], kind: str, *columns: Column | str) -> Column:
+    """A column of type `kind`, computed batch by batch from Arrow arrays of `columns`.
+
+    `start` is called once per task and returns the function that maps each batch. The
+    optimizer evaluates the column once, however many of its fields are used.
+    """
+
+    def one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = start()
+        for batch in batches:
+            yield function(batch)
+
+    def several(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        function = start()
+        for batch in batches:
+            yield function(*batch)
+
+    return F.arrow_udf(one if len(columns) == 1 else several, kind).asNondeterministic()(*columns)
