@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breadthlab.sources.store import run_folder
 
+PIECE_ROWS = 100_000
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, or `name` with underscores appended until no column of `df` has it (in any case)."""
@@ -47,3 +51,26 @@ def per_batch(start: Callable[[], Callable[..., pa.Array]], kind: str, *columns:
             yield function(*batch)
 
     return F.arrow_udf(one if len(columns) == 1 else several, kind).asNondeterministic()(*columns)
+
+
+def numbered(df: DataFrame, name: str, group: list[str], order: list[str], key: Column) -> DataFrame:
+    """Number the rows of each group without gaps from 0, by `order` and then by `key`.
+
+    Rows are numbered in pieces of some 100,000, so a group of any size spreads over many
+    tasks; only the pieces' counts are summed up in order. `order` should have few values.
+    Equal rows may swap their numbers between runs; all others keep theirs.
+    """
+    pieces = 1 + df.count() // PIECE_ROWS
+    hashed, piece, part = (free_name(df, x) for x in ("row_hash", "row_piece", "row_part"))
+    df = df.withColumn(hashed, F.xxhash64(key)).withColumn(piece, F.shiftrightunsigned(hashed, 34) % pieces)
+    parts = [*group, *order, piece]
+    counts = df.groupBy(*[F.col(c).alias(f"part_{i}") for i, c in enumerate(parts)]).agg(F.count("*").alias("n"))
+    names = [f"part_{i}" for i in range(len(parts))]
+    running = Window.partitionBy(*names[: len(group)]).orderBy(*names[len(group) :]).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(running), F.lit(0))
+    counts = counts.select(F.struct(*names, before.alias("before")).alias(part))
+    within = Window.partitionBy(*parts).orderBy(hashed, key)
+    df = df.withColumn(name, F.row_number().over(within).cast("bigint") - 1)
+    same = [F.col(c).eqNullSafe(F.col(part)[f"part_{i}"]) for i, c in enumerate(parts)]
+    joined = df.join(counts, reduce(and_, same))
+    return joined.withColumn(name, F.col(name) + F.col(part)["before"]).drop(part, hashed, piece)
