@@ -126,19 +126,52 @@ def least_matches(similarity: float, miss: float) -> list[int]:
     return bounds
 
 
-def plausible(one: pa.Array, other: pa.Array, bounds: list[int]) -> pa.Array:
-    """Which pairs of signatures stay plausible through every batch of bytes."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, HASHES) for x in (one, other))
-    left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
+def matrix(values: pa.Array, kind: type, width: int) -> np.ndarray:
+    """Rows of `width` numbers from a column of binary values or of lists."""
+    if pa.types.is_list(values.type):
+        return values.flatten().to_numpy(zero_copy_only=False).astype(kind, copy=False).reshape(-1, width)
+    return np.frombuffer(b"".join(values.to_pylist()), kind).reshape(-1, width)
+
+
+def survivors(signatures: np.ndarray, i: np.ndarray, j: np.ndarray, bounds: list[int]) -> np.ndarray:
+    """Which pairs of signatures (rows i and j) stay plausible through every batch of bytes."""
+    left, matches = np.arange(len(i)), np.zeros(len(i), dtype=np.int64)
     for number, bound in enumerate(bounds):
-        part = slice(number * BATCH, (number + 1) * BATCH)
-        matches[left] += (a[left, part] == b[left, part]).sum(axis=1)
-        left = left[matches[left] >= bound]
-    kept = np.zeros(len(a), dtype=bool)
-    kept[left] = True
+        part = signatures[:, number * BATCH : (number + 1) * BATCH]
+        matches = matches + (part[i[left]] == part[j[left]]).sum(axis=1)
+        left, matches = left[matches >= bound], matches[matches >= bound]
+    return left
+
+
+def plausible(one: pa.Array, other: pa.Array, bounds: list[int]) -> pa.Array:
+    """Whether the signatures of each row stay plausible as a pair."""
+    signatures = np.concatenate([matrix(x, np.uint8, HASHES) for x in (one, other)])
+    rows = np.arange(len(one))
+    kept = np.zeros(len(one), dtype=bool)
+    kept[survivors(signatures, rows, rows + len(one), bounds)] = True
     return pa.array(kept)
 
 
+def plausible_pairs(members: pa.Table, bounds: list[int]) -> pa.Table:
+    """Pairs a and b of nodes in different groups and, if there are two, in different blocks of a bucket.
+
+    A pair that shares several bands is returned for the first of them only.
+    """
+    node, root, block = (members[c].to_numpy() for c in ("node", "root", "block"))
+    i, j = np.triu_indices(len(node), 1)
+    open_pair = root[i] != root[j]
+    if block.min() != block.max():
+        open_pair &= block[i] != block[j]
+    i, j = i[open_pair], j[open_pair]
+    kept = survivors(matrix(members["signature"].combine_chunks(), np.uint8, HASHES), i, j, bounds)
+    i, j = i[kept], j[kept]
+    bands = matrix(members["bands"].combine_chunks(), np.int64, BANDS)
+    first = (bands[i] == bands[j]).argmax(axis=1)
+    here = bands[i, first] == members["bucket"][0].as_py()
+    i, j = node[i[here]], node[j[here]]
+    return pa.table({"a": np.minimum(i, j), "b": np.maximum(i, j)})
+
+
 def similar(one: pa.Array, other: pa.Array, percent: int) -> pa.Array:
     """Which pairs of texts share at least `percent` percent of their shingles, exactly."""
     found = []

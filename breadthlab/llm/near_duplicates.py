@@ -6,11 +6,11 @@ MinHash bands: 32 keys of 8 hashes each, of which two texts over the limit share
 in 27,000 cases at most. Candidate pairs pass a sequential Bayesian test on their
 signatures, and the survivors are compared on their full shingle sets.
 
-Texts with equal shingle sets count as one node, so exact copies are never compared. A
-bucket of nodes with the same band key is not expanded into pairs: in each round a few
-pivots are compared with those members that are not yet in their group, then the pivots
-leave the bucket. Large groups of near copies are thus joined in the first round, while
-members that stay apart are all compared with each other by the end.
+Texts with equal shingle sets count as one node, so exact copies are never compared. First,
+every node is compared with the smallest node of each of its buckets (a bucket holds the
+nodes with one band key). This joins most of a large group of near copies, in proportion to
+its size. Only buckets that still hold several groups are then compared in full, in blocks of
+bounded size and on signatures alone, leaving out the pairs within a group.
 
 Defined results: null and empty texts, and those of white space only, are linked with
 nothing; texts under five words are one shingle; repeated rows belong to one group; a
@@ -21,17 +21,18 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breadthlab.llm.components import connected_components
 from breadthlab.llm.frames import per_batch, written
-from breadthlab.llm.minhash import FINGERPRINT_TYPE, fingerprint, least_matches, plausible, similar
+from breadthlab.llm.minhash import FINGERPRINT_TYPE, fingerprint, least_matches, plausible, plausible_pairs, similar
 from breadthlab.sources.tables import read_table
 
 SIMILAR_PERCENT = 85
-MISS_PROBABILITY = 1e-6
-MORE_PIVOTS = 8
+MISS_PROBABILITY = 1e-3
+BLOCK_NODES = 500
 
 
 def document_key() -> Column:
@@ -47,32 +48,32 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def shared_buckets(prints: DataFrame) -> DataFrame:
-    """The members (node) of every bucket with at least two different shingle sets."""
+    """The members (node) of every bucket with at least two different shingle sets, and its smallest (pivot)."""
     rows = prints.select(F.col("digest").alias("node"), F.explode("bands").alias("bucket"))
-    ends = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    several = ends.where("low < high").select("bucket")
-    return written(rows.join(several, "bucket", "left_semi").distinct(), "buckets")
+    ends = rows.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+    several = ends.where("pivot < last").select("bucket", "pivot")
+    return written(rows.join(several, "bucket").distinct(), "buckets")
 
 
-def open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that still hold more than one group, with the root of each one's group.
+def open_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets that still hold several groups, dealt to pairs of blocks (x, y) of each bucket.
 
-    `groups` has node and root for the nodes that are already linked to a smaller one.
+    `groups` has node and root for the nodes that are linked to a smaller one. The members in
+    the pivot's group need no comparison with each other, so they have blocks of their own.
     """
     members = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    ends = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    return written(members.join(ends.where("low < high").select("bucket"), "bucket", "left_semi"), "buckets")
-
-
-def candidate_pairs(members: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of up to `pivots` members of each bucket with those in other groups; and the other members."""
-    slot = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(pivots))
-    chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "root")).alias("pivot"))
-    chosen = chosen.select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.root").alias("pivot_root"))
-    pairs = members.join(chosen, "bucket").where("root != pivot_root")
-    pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-    used = chosen.select("bucket", F.col("pivot").alias("node"))
-    return pairs, members.select("node", "bucket").join(used, ["bucket", "node"], "left_anti")
+    pivots = members.where("node = pivot").select("bucket", F.col("root").alias("pivot_root"))
+    members = members.join(pivots, "bucket").withColumn("joined", F.col("root") == F.col("pivot_root"))
+    sizes = members.groupBy("bucket").agg(F.count_if("joined").alias("joined_size"), F.count_if(~F.col("joined")).alias("size"))
+    members = members.join(sizes.where("size > 0 and size + joined_size > 2"), "bucket")
+    blocks, joined_blocks = F.ceil(F.col("size") / BLOCK_NODES), F.ceil(F.col("joined_size") / BLOCK_NODES)
+    dealt = F.xxhash64("node")
+    block = F.when(F.col("joined"), blocks + F.pmod(dealt, joined_blocks)).otherwise(F.pmod(dealt, blocks))
+    others = F.when(F.col("joined"), blocks).otherwise(blocks + joined_blocks)
+    members = members.select("bucket", "node", "root", block.alias("block"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
+    return members.select(
+        "bucket", "node", "root", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")
+    )
 
 
 def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -85,22 +86,28 @@ def similar_groups(docs: DataFrame, prints: DataFrame, percent: int = SIMILAR_PE
     """The groups of similar shingle sets: node and root, for each node but a group's smallest."""
     members = shared_buckets(prints)
     nodes = prints.where("digest is not null").groupBy(F.col("digest").alias("node"))
-    nodes = nodes.agg(F.min("key").alias("key"), F.first("signature").alias("signature"))
+    nodes = nodes.agg(F.min("key").alias("key"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     nodes = written(nodes.join(members.select("node").distinct(), "node", "left_semi"), "nodes")
     texts = docs.select(document_key().alias("key"), "text").join(nodes.select("key", "node"), "key")
     texts = written(texts.select("node", "text"), "texts")
     bounds = least_matches(percent / 100, MISS_PROBABILITY)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        sure = per_batch(lambda: partial(similar, percent=percent), "boolean", F.col("one"), F.col("other"))
+        return with_both(pairs, texts, "text").where(sure).select("a", "b")
+
+    def compare(members: pa.Table) -> pa.Table:
+        return plausible_pairs(members, bounds)
+
     maybe = per_batch(lambda: partial(plausible, bounds=bounds), "boolean", F.col("one"), F.col("other"))
-    sure = per_batch(lambda: partial(similar, percent=percent), "boolean", F.col("one"), F.col("other"))
-    groups = docs.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
-    pivots = 1
-    while not (members := open_buckets(members, groups)).isEmpty():
-        pairs, members = candidate_pairs(members, pivots)
-        pairs = written(with_both(pairs, nodes, "signature").where(maybe).select("a", "b"), "candidates")
-        links = with_both(pairs, texts, "text").where(sure).select("a", "b")
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
-        pivots *= MORE_PIVOTS
-    return groups
+    stars = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    stars = written(with_both(stars, nodes, "signature").where(maybe).select("a", "b"), "candidates")
+    groups = connected_components(links(stars))
+
+    blocks = open_blocks(members, groups).join(nodes.drop("key"), "node")
+    rest = blocks.groupBy("bucket", "x", "y").applyInArrow(compare, "a bigint, b bigint")
+    known = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return connected_components(known.union(links(written(rest, "candidates"))))
 
 
 def grouped(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
