@@ -20,7 +20,7 @@ PREFIXES = (4, 5, 6, 7)
 LEAST_TEXTS = 8
 WIDTHS = (1, 2, 3)
 OFFSETS = [(width, place) for width in WIDTHS for place in range(width)]
-EPOCHS, BATCH, RATE = 6, 64, 0.05
+EPOCHS, BATCH, RATE = 4, 64, 0.05
 
 
 @dataclass
@@ -54,7 +54,7 @@ class TextCnn:
 
     def __init__(self, seed: int = 3) -> None:
         random = np.random.default_rng(seed)
-        self.embeddings = random.normal(0, 0.3, (BUCKETS, EMBEDDING)).astype(np.float32)
+        self.embeddings = random.normal(0, 0.03, (BUCKETS, EMBEDDING)).astype(np.float32)
         self.embeddings[0] = 0
         self.filters = random.normal(0, 0.3, (len(OFFSETS), EMBEDDING, FILTERS)).astype(np.float32)
         self.output = random.normal(0, 0.3, len(WIDTHS) * FILTERS).astype(np.float32)

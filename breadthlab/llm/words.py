@@ -72,7 +72,7 @@ class Words:
 
     rows: the block's rows in the batch; data, offsets: its bytes and where each text starts;
     starts, ends: byte positions of the words; bounds: text i has the words bounds[i]:bounds[i+1];
-    hashes: a 64-bit hash of each word.
+    hashes: a 64-bit hash of each word; sums: running sums from which spans of bytes are hashed.
     """
 
     rows: slice
@@ -82,6 +82,11 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
     hashes: np.ndarray
+    sums: np.ndarray
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """A hash of each word's first `size` bytes; shorter words have their own hash."""
+        return hash_spans(self.sums, self.starts, np.minimum(self.starts + size, self.ends))
 
     @property
     def counts(self) -> np.ndarray:
@@ -101,6 +106,12 @@ class Words:
         return mix(total[first] ^ np.uint64(size)), first
 
 
+def hash_spans(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, equal for equal bytes wherever they stand."""
+    _, down = _Powers.upto(len(sums))
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Rows, bytes and offsets of consecutive texts, about `limit` bytes at a time; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -134,8 +145,8 @@ def split_words(texts: pa.Array, inside: np.ndarray, lower: bool) -> Iterator[Wo
         before = edges[edges > 0] - 1
         finish[before] = inner[before]
         starts, ends = np.flatnonzero(begin), np.flatnonzero(finish) + 1
-        up, down = _Powers.upto(len(data) + 1)
+        up, _ = _Powers.upto(len(data) + 1)
         total = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
-        hashes = mix((total[ends] - total[starts]) * down[starts])
-        yield Words(rows, data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
+        hashes = hash_spans(total, starts, ends)
+        yield Words(rows, data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes, total)
