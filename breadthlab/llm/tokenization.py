@@ -16,6 +16,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from breadthlab.sources.tables import read_table
 
 END_ID = 2
 NO_ID = -(1 << 63)
-CACHED_WORDS = 500_000
+CACHED_WORDS = 3_000_000
+WORDS_AT_ONCE = 5_000
 MANIFEST = "path string, first_id bigint, n_docs bigint, n_ids bigint"
 
 
@@ -40,7 +42,8 @@ class Encoder:
     """Encodes texts with a tokenizer of the tokenizers library.
 
     If the tokenizer drops white space, a text's ids are those of its words, one after the
-    other. Each word is then encoded once and remembered, which is many times faster.
+    other. Each word is then encoded once and remembered by its hash, which is many times
+    faster. At most about CACHED_WORDS words are remembered.
     """
 
     def __init__(self, definition: str) -> None:
@@ -50,20 +53,29 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        """Start with no words remembered."""
-        self.known: dict[int, int] = {}
+        """Start with no words remembered: sorted hashes, the ids of all words, and where each word's lie."""
+        self.known, self.entries = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.flat, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def whole(self, text: str) -> list[int]:
         """The ids of one text, encoded as it is."""
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def learn(self, keys: list[int], words: list[str]) -> None:
-        """Encode new words and remember their ids."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys)), strict=True))
-        self.flat = np.concatenate([self.flat, np.array([x for ids in found for x in ids], dtype=np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found])])
+    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Encode new words, many in one text, and remember their ids; `keys` are their sorted hashes."""
+        flat, counts = [self.flat], []
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            part = words[first : first + WORDS_AT_ONCE]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            begins = np.cumsum([0, *[len(word) + 1 for word in part]])
+            places = np.array([start for start, _ in found.offsets], dtype=np.int64)
+            counts.append(np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(part)))
+            flat.append(np.array(found.ids, dtype=np.uint32))
+        number = len(self.starts) - 1 + np.arange(len(keys), dtype=np.int32)
+        self.flat = np.concatenate(flat)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(counts))])
+        at = np.searchsorted(self.known, keys)
+        self.known, self.entries = np.insert(self.known, at, keys), np.insert(self.entries, at, number)
 
     def encode(self, texts: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Blocks of ids, each document's followed by `end`, with the documents' lengths."""
@@ -76,17 +88,22 @@ class Encoder:
             keys, first, at = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.known) > CACHED_WORDS:
                 self.forget()
-            keys = keys.tolist()
-            new = [i for i, key in enumerate(keys) if key not in self.known]
-            if new:
+            new = ~np.isin(keys, self.known, assume_unique=True)
+            if new.any():
                 spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
-                self.learn([keys[i] for i in new], [words.data[a:b].tobytes().decode() for a, b in spans])
-            entries = np.array([self.known[key] for key in keys], dtype=np.int64)[at]
+                self.learn(keys[new], [words.data[a:b].tobytes().decode() for a, b in spans])
+            entries = self.entries[np.searchsorted(self.known, keys)][at]
             begin, sizes = self.starts[entries], self.starts[entries + 1] - self.starts[entries]
             upto = np.concatenate([[0], np.cumsum(sizes)])
             ids = self.flat[np.repeat(begin - upto[:-1], sizes) + np.arange(upto[-1])]
-            ends = upto[words.bounds[1:]]
-            yield np.insert(ids, ends, end), np.diff(upto[words.bounds]) + 1
+            yield np.insert(ids, upto[words.bounds[1:]], end), np.diff(upto[words.bounds]) + 1
+
+
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> Encoder:
+    """The encoder that all tasks of one Python worker share, with the words it remembers."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Encoder(definition)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = END_ID) -> DataFrame:
@@ -97,7 +114,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, path = Encoder(tokenizer), f"{folder}/{uuid.uuid4().hex}"
+        encoder, path = encoder_of(tokenizer), f"{folder}/{uuid.uuid4().hex}"
         files, place = fs.FileSystem.from_uri(path)
         files.create_dir(os.path.dirname(place), recursive=True)
         keys, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
