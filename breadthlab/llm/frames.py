@@ -44,11 +44,13 @@ def per_batch(start: Callable[[], Callable[..., pa.Array]], kind: str, *columns:
         function = start()
         for batch in batches:
             yield function(batch)
+            pa.default_memory_pool().release_unused()
 
     def several(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = start()
         for batch in batches:
             yield function(*batch)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(one if len(columns) == 1 else several, kind).asNondeterministic()(*columns)
 

@@ -2,7 +2,7 @@
 
 A batch of texts is one run of UTF-8 bytes with offsets. Everything here works on that
 run: which bytes belong to words, where words start, a 64-bit hash of every word and of
-every window of consecutive words. Texts are taken in blocks of a few megabytes, so memory
+every window of consecutive words. Texts are taken in blocks of some hundred kilobytes, so memory
 follows the block (or the longest single text), not the batch.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 WINDOW_HASH = np.uint64(0x9E3779B97F4A7C15)
 _ODD = 0xD6E8FEB86659FD93
 _INVERSE = pow(_ODD, -1, 1 << 64)
