@@ -32,13 +32,13 @@ class Texts:
 
     @classmethod
     def of(cls, words: Words) -> Texts:
-        """Each text's words, between two empty ones (bucket 0) so that every width fits."""
+        """Each text's words among empty ones (bucket 0), so that no filter sees words of two texts."""
         pad = max(WIDTHS)
         bounds = words.bounds + pad * np.arange(len(words.bounds))
-        buckets = np.zeros((bounds[-1], 1 + len(PREFIXES)), dtype=np.int32)
+        buckets = np.zeros((bounds[-1], 1 + len(PREFIXES)), dtype=np.uint16)
         owners = np.repeat(np.arange(len(words.counts)), words.counts)
         hashes = np.stack([words.hashes, *[words.prefixes(size) + np.uint64(size) for size in PREFIXES]], axis=1)
-        buckets[np.arange(len(owners)) + pad * owners + 1] = 1 + (mix(hashes) % np.uint64(BUCKETS - 1)).astype(np.int32)
+        buckets[np.arange(len(owners)) + pad * owners + pad - 1] = 1 + (mix(hashes) % np.uint64(BUCKETS - 1)).astype(np.uint16)
         return cls(buckets, bounds)
 
     def pick(self, rows: np.ndarray) -> Texts:
@@ -65,7 +65,7 @@ class TextCnn:
         return self.embeddings @ self.filters
 
     def responses(self, tables: np.ndarray, texts: Texts) -> list[np.ndarray]:
-        """Per width, every filter's response at every position (the last ones of a text reach into its padding)."""
+        """Per width, every filter's response at every position."""
         found = []
         for width in WIDTHS:
             total = np.zeros((len(texts.buckets), FILTERS), dtype=np.float32)
@@ -86,11 +86,12 @@ class TextCnn:
     def fit(self, texts: Texts, labels: np.ndarray, seed: int = 4) -> TextCnn:
         """Train on labelled texts; both labels weigh the same in all."""
         random, state = np.random.default_rng(seed), [np.full_like(p, 1e-4) for p in self.parameters()]
-        owners = np.repeat(np.arange(len(labels)), np.diff(texts.bounds))
-        pairs = np.unique((texts.buckets.astype(np.int64) * len(labels) + owners[:, None]).ravel()) // len(labels)
-        rare = np.bincount(pairs, minlength=BUCKETS) < LEAST_TEXTS
+        seen = np.zeros(BUCKETS, dtype=np.int64)
+        for low, high in zip(texts.bounds[:-1], texts.bounds[1:], strict=True):
+            seen[np.unique(texts.buckets[low:high])] += 1
+        rare = seen < LEAST_TEXTS
         self.embeddings[rare] = 0
-        texts = Texts(np.where(rare[texts.buckets], 0, texts.buckets), texts.bounds)
+        texts = Texts(np.where(rare[texts.buckets], np.uint16(0), texts.buckets), texts.bounds)
         share = min(max(labels.mean(), 1e-3), 1 - 1e-3)
         weights = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share))
         for _ in range(EPOCHS):

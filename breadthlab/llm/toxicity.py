@@ -86,6 +86,7 @@ def fit_classifier(texts: pa.Array, labels: np.ndarray) -> Classifier:
     ends = np.cumsum([0, *[p.bounds[-1] for p in parts]])
     bounds = np.concatenate([[0], *[p.bounds[1:] + end for p, end in zip(parts, ends[:-1], strict=True)]])
     every = Texts(np.concatenate([p.buckets for p in parts]), bounds)
+    del parts
     spare = np.arange(len(labels)) % 4 == 0
     network = TextCnn().fit(every.pick(np.flatnonzero(~spare)), labels[~spare])
     held = every.pick(np.flatnonzero(spare))
