@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breadthlab.operators import audit
@@ -26,6 +26,7 @@ from breadthlab.operators.ingest import (
     filter_series as filter_series_of,
     ingest_day_files as panel_of,
     normalize_fields as normalize_fields_of,
+    panel_from_rows,
     staged_rows,
 )
 from breadthlab.operators.trend import DEFAULT_HORIZONS, classify, moving_averages, trend_states
@@ -42,13 +43,40 @@ KNOWN_AT = dt.datetime(2021, 6, 30, 23, 59, 59)
 RESUME_CUTOFF = dt.datetime(2020, 6, 30, 23, 59, 59)
 INCREMENT_CUTOFF = dt.date(2021, 6, 30)
 SHORT_HORIZONS = ((20, 10), (50, 25), (100, 50))
+DELIVERY_HORIZONS = ((42, 30), (84, 60), (168, 120))
 
 
-def _panel(spark: SparkSession, folder: str, landed_by: dt.datetime | None = None) -> DataFrame:
+def _moment(at: dt.datetime) -> Column:
+    """A landing time as it was written, whatever time zone Python or the session uses."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _day_files(spark: SparkSession, folder: str, start: dt.date | None = None,
+               end: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    """The landing log and its lines, cut to files dated from ``start`` to ``end`` before any text is read."""
     m, l = day_file_tables(spark, folder)
+    if start is None and end is None:
+        return m, l
+    day = dayfiles.file_date("file_name")
+    m = m.where(day.between(F.lit(start or dt.date.min), F.lit(end or dt.date.max)))
+    return m, dayfiles.lines_of(m, l)
+
+
+def _panel(spark: SparkSession, folder: str, landed_by: dt.datetime | None = None,
+           as_of: dt.date | None = None) -> DataFrame:
+    """The panel, stored once: all of it, or what a report for the year ending ``as_of`` reads."""
+    start = plans.report_bounds(as_of)[0] if as_of else None
+    m, l = _day_files(spark, folder, start, as_of)
     if landed_by is not None:
-        m = m.where(F.col("landed_at") <= F.lit(landed_by).cast("timestamp_ntz"))
-    return store.materialize(panel_of(m, l))
+        m = m.where(F.col("landed_at") <= _moment(landed_by))
+    return _some_rows(store.materialize(panel_of(m, l)))
+
+
+def _some_rows(panel: DataFrame) -> DataFrame:
+    """The panel, unless no file gave it any row."""
+    if panel.isEmpty():
+        raise ValueError("no data found: no daily file holds a row of ordinary equity")
+    return panel
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,10 +85,15 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
 
 # Ingestion -----------------------------------------------------------------------
 
-def latest_landings(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest landing per (file_name, source, segment), with how many it superseded."""
+def latest_landings(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Latest landing per (file_name, source, segment), with how many it superseded.
+
+    The result is kept as a landing table, into which later calls with the same
+    ``table_path`` merge what landed since.
+    """
     m = read_table(spark, folder, "dayfile_manifest")
-    return dayfiles.latest_landings(m).withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+    latest = dayfiles.latest_landings(m).withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+    return store.upsert_landings(latest, table_path or store.run_folder(spark, "landings"))
 
 
 def scan_day_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,27 +121,42 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_keys_of(*day_file_tables(spark, folder))
 
 
+def _store_days(manifest: DataFrame, lines: DataFrame, path: str) -> None:
+    """Write the clean rows of the copies in ``manifest`` into the store under ``path``."""
+    store.write_clean_days(staged_rows(manifest, lines), dayfiles.counted_copies(manifest).select("date"), path)
+
+
+def _ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame, path: str,
+            start: dt.date = SPINE_START, end: dt.date = SPINE_END) -> DataFrame:
+    """Store the clean days and the audit of every weekday from ``start`` to ``end``; return the panel."""
+    _store_days(manifest, lines, path)
+    panel = _some_rows(store.panel_from_store(spark, path))
+    audit.ingest_audit(weekday_spine(spark, start, end), panel).write.mode("overwrite").parquet(f"{path}-audit")
+    return panel
+
+
 def ingest_day_files(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Ingest the landed files: write the clean store and the ingest audit, return the panel.
 
     A repeated (date, symbol) fails the write. The audit records every weekday of the
     span as loaded or missing.
     """
-    m, l = day_file_tables(spark, folder)
-    path = store_path or store.run_folder(spark, "clean-store")
-    store.write_clean_days(staged_rows(m, l), path)
-    panel = store.panel_from_store(spark, path)
-    audit.ingest_audit(weekday_spine(spark, SPINE_START, SPINE_END), panel).write.mode(
-        "overwrite"
-    ).parquet(f"{path}-audit")
-    return panel
+    return _ingest(spark, *day_file_tables(spark, folder), store_path or store.run_folder(spark, "clean-store"))
+
+
+def ingest_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel from a folder of daily CSV files, ``<source>/<segment>/<file name>``.
+
+    For users who have the files but no landing log. The files are read as text once.
+    """
+    copies, lines = dayfiles.csv_files(spark, folder)
+    return _some_rows(store.materialize(panel_of(copies, store.materialize(lines))))
 
 
 def clean_day_store(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Write the clean store (all columns of each chosen day's EQ rows) and read it back."""
-    m, l = day_file_tables(spark, folder)
     path = store_path or store.run_folder(spark, "clean-store")
-    store.write_clean_days(staged_rows(m, l), path)
+    _store_days(*day_file_tables(spark, folder), path)
     return store.read_clean_days(spark, path).select(
         "date", "symbol", "close_price", "deliv_per", "source", "segment", "file_id", "line_no", "fields"
     )
@@ -123,10 +171,9 @@ def resume_ingest(spark: SparkSession, folder: str, cutoff: dt.datetime = RESUME
     """
     m, l = day_file_tables(spark, folder)
     path = store_path or store.run_folder(spark, "resume-store")
-    first = m.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz"))
-    store.write_clean_days(staged_rows(first, l), path)
-    for _ in range(2):
-        ingest_pending(spark, m, l, path)
+    first = m.where(F.col("landed_at") <= _moment(cutoff))
+    _store_days(first, l, path)
+    ingest_pending(spark, m, l, path)
     return store.panel_from_store(spark, path)
 
 
@@ -137,13 +184,13 @@ def ingest_pending(spark: SparkSession, manifest: DataFrame, lines: DataFrame, p
     pending_copies = manifest.withColumn("_d", dayfiles.file_date("file_name")).join(
         F.broadcast(pending.withColumnRenamed("date", "_d")), "_d", "left_semi"
     ).drop("_d")
-    store.write_clean_days(staged_rows(pending_copies, lines), path)
+    _store_days(pending_copies, dayfiles.lines_of(pending_copies, lines), path)
 
 
 def panel_as_known_at(spark: SparkSession, folder: str, known_at: dt.datetime = KNOWN_AT) -> DataFrame:
     """The panel a run at ``known_at`` would have built from the copies landed by then."""
     m, l = day_file_tables(spark, folder)
-    m = m.where(F.col("landed_at") <= F.lit(known_at).cast("timestamp_ntz"))
+    m = m.where(F.col("landed_at") <= _moment(known_at))
     return panel_of(m, l)
 
 
@@ -191,6 +238,13 @@ def full_history_breadth(spark: SparkSession, folder: str) -> DataFrame:
     return plans.full_history_breadth(_panel(spark, folder))
 
 
+def breadth_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Breadth of the split feed per file segment and overall, to see which segment drives it."""
+    manifest, lines = (read_table(spark, folder, f"splitfile_{name}") for name in ("manifest", "lines"))
+    panel = panel_from_rows(staged_rows(manifest, lines), extra=("segment",))
+    return plans.breadth_by_segment(_some_rows(store.materialize(panel)))
+
+
 def custom_horizon_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """Full-history breadth with shorter horizons (20/10, 50/25, 100/50)."""
     return plans.full_history_breadth(_panel(spark, folder), SHORT_HORIZONS, SHORT_HORIZONS)
@@ -204,20 +258,24 @@ def breadth_for_range(spark: SparkSession, folder: str, start: dt.date | None =
 
 def incremental_breadth_update(spark: SparkSession, folder: str, cutoff: dt.date = INCREMENT_CUTOFF,
                                table_path: str | None = None) -> DataFrame:
-    """Append breadth rows for dates after ``cutoff`` to a daily table built up to it.
+    """Append breadth rows for new dates to the daily table at ``table_path``.
 
-    Only the rows whose windows reach the new dates are recomputed: the input is cut to
-    the longest window of trading dates before the first new date, with trading-day
-    numbers taken from the whole calendar, so earlier rows are neither recomputed nor
-    rewritten. Returns the appended rows.
+    Where there is no table yet, it is first built up to ``cutoff``. Then only dates after
+    its last one are added, so its rows are never rewritten and a repeated call adds
+    nothing. The windows read no more than the longest window of trading dates before the
+    first new date. Returns the table's rows after ``cutoff``.
     """
     panel = _panel(spark, folder)
     path = table_path or store.run_folder(spark, "daily-breadth")
-    old = panel.where(F.col("date") <= F.lit(cutoff))
-    plans.full_history_breadth(old).write.mode("overwrite").parquet(path)
-    new_rows = plans.breadth_after(panel, cutoff)
-    new_rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("date") > F.lit(cutoff))
+    columns = plans.full_history_breadth(panel).schema.simpleString().removeprefix("struct<").removesuffix(">")
+    columns = ", ".join(column.replace(":", " ", 1) for column in columns.split(","))
+    table = store.read_if_present(spark, path, columns)
+    if table is None:
+        plans.full_history_breadth(panel.where(F.col("date") <= F.lit(cutoff))).write.parquet(path)
+        table = spark.read.schema(columns).parquet(path)
+    last = table.agg(F.max("date")).first()[0] or cutoff
+    plans.breadth_after(panel, last).write.mode("append").parquet(path)
+    return spark.read.schema(columns).parquet(path).where(F.col("date") > F.lit(cutoff))
 
 
 def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,31 +309,44 @@ def eligibility_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reports ------------------------------------------------------------------------------
 
-def breadth_reports(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
-                    out_path: str | None = None) -> DataFrame:
-    """The main job: ingest, write both reports for the year ending ``as_of``, return daily."""
-    panel = _panel(spark, folder)
-    monthly, daily = plans.breadth_reports(panel, as_of)
-    daily = store.materialize(daily)
-    store.write_reports(daily, monthly, out_path or store.run_folder(spark, "reports"))
+def breadth_reports(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, out_path: str | None = None,
+                    price_horizons: plans.Horizons = DEFAULT_HORIZONS,
+                    delivery_horizons: plans.Horizons = DEFAULT_HORIZONS) -> DataFrame:
+    """The main job: ingest, write both reports for the year ending ``as_of``, return daily.
+
+    Only files whose dates the report needs are read. Next to the reports lie the clean
+    store they were made from and its audit of loaded and missing weekdays.
+    """
+    path = out_path or store.run_folder(spark, "reports")
+    start, _, end = plans.report_bounds(as_of)
+    panel = _ingest(spark, *_day_files(spark, folder, start, end), f"{path}/clean-store", start, end)
+    monthly, daily = plans.breadth_reports(
+        panel, as_of, horizons=price_horizons, delivery_horizons=delivery_horizons
+    )
+    store.write_reports(daily, monthly, path)
     return daily
 
 
+def report_with_own_delivery_windows(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The reports with delivery averaged over shorter windows than price."""
+    return breadth_reports(spark, folder, as_of, delivery_horizons=DELIVERY_HORIZONS)
+
+
 def monthly_breadth_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly means of the report year's daily breadth, rounded."""
-    monthly, _ = plans.breadth_reports(_panel(spark, folder), as_of)
+    monthly, _ = plans.breadth_reports(_panel(spark, folder, as_of=as_of), as_of)
     return monthly
 
 
 def price_report_section(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The price section of the monthly report, with its printed column labels."""
-    monthly, _ = plans.breadth_reports(_panel(spark, folder), as_of)
+    monthly, _ = plans.breadth_reports(_panel(spark, folder, as_of=as_of), as_of)
     return report_section(monthly, "p")
 
 
 def delivery_report_section(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The delivery section of the monthly report, with its printed column labels."""
-    monthly, _ = plans.breadth_reports(_panel(spark, folder), as_of)
+    monthly, _ = plans.breadth_reports(_panel(spark, folder, as_of=as_of), as_of)
     return report_section(monthly, "d")
 
 
@@ -286,7 +357,7 @@ def monthly_breadth_all_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_report_preview(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The five earliest rows of the rounded daily report."""
-    return plans.daily_report_preview(plans.report_daily(_panel(spark, folder), as_of))
+    return plans.daily_report_preview(plans.report_daily(_panel(spark, folder, as_of=as_of), as_of))
 
 
 def monthly_reports_by_as_of(spark: SparkSession, folder: str, year: int = 2021) -> DataFrame:
@@ -301,14 +372,14 @@ def monthly_reports_by_as_of(spark: SparkSession, folder: str, year: int = 2021)
 def breadth_as_known_at(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2021, 6, 30),
                         known_at: dt.datetime = KNOWN_AT) -> DataFrame:
     """The rounded daily report a run on ``as_of`` would have issued from copies landed by then."""
-    return plans.report_daily(_panel(spark, folder, landed_by=known_at), as_of)
+    return plans.report_daily(_panel(spark, folder, known_at, as_of), as_of)
 
 
 def write_report_files(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                        out_path: str | None = None) -> DataFrame:
     """Write both reports as CSV and return the written files read back as text lines."""
     path = out_path or store.run_folder(spark, "reports")
-    monthly, daily = plans.breadth_reports(_panel(spark, folder), as_of)
+    monthly, daily = plans.breadth_reports(_panel(spark, folder, as_of=as_of), as_of)
     daily_path, monthly_path = store.write_reports(daily, monthly, path)
     return (
         spark.read.text(daily_path).withColumn("report", F.lit("daily"))
@@ -359,20 +430,48 @@ def history_and_files_union(spark: SparkSession, folder: str) -> DataFrame:
     return stored.unionByName(files)
 
 
-def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored history plus every day-file date it lacks, one row per (date, symbol)."""
+def _merged_history(spark: SparkSession, folder: str, until: dt.date = dt.date.max) -> DataFrame:
+    """The stored history and the day files of dates that it lacks, up to ``until``."""
     stored, held = _aligned_history(spark, folder)
     m, l = day_file_tables(spark, folder)
+    stored = stored.where(F.col("date") <= F.lit(until))
+    m = m.where(dayfiles.file_date("file_name") <= F.lit(until))
     pending_copies = m.withColumn("_d", dayfiles.file_date("file_name")).join(
         F.broadcast(held.withColumnRenamed("date", "_d")), "_d", "left_anti"
     ).drop("_d")
-    return stored.unionByName(panel_of(pending_copies, l))
+    return stored.unionByName(panel_of(pending_copies, dayfiles.lines_of(pending_copies, l)))
+
+
+def refresh_history(spark: SparkSession, folder: str, out_path: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Stored history plus every day-file date it lacks, one row per (date, symbol).
+
+    The result is written below ``out_path`` as ``panel``, with its coverage beside it as
+    ``coverage``.
+    """
+    path = out_path or store.run_folder(spark, "history")
+    _merged_history(spark, folder).write.mode("overwrite").parquet(f"{path}/panel")
+    panel = spark.read.parquet(f"{path}/panel")
+    coverage(panel, plans.report_bounds(as_of)[0]).write.mode("overwrite").parquet(f"{path}/coverage")
+    return panel
+
+
+def reports_from_stored_history(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2020, 1, 31),
+                                out_path: str | None = None) -> DataFrame:
+    """The routine run: reports of the year ending ``as_of`` from the stored history and newer files.
+
+    Only weekdays that the history lacks are ingested, and averages look back into it
+    without limit. Writes both reports and returns the daily one.
+    """
+    panel = _some_rows(store.materialize(_merged_history(spark, folder, as_of)))
+    monthly, daily = plans.breadth_reports(panel, as_of, warmup_days=None)
+    store.write_reports(daily, monthly, out_path or store.run_folder(spark, "reports"))
+    return daily
 
 
 def history_coverage(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                      warmup_days: int = 745) -> DataFrame:
     """First and last date, sizes, and whether the merged history starts too late."""
-    return coverage(refresh_history(spark, folder), as_of - dt.timedelta(days=warmup_days))
+    return coverage(_merged_history(spark, folder), as_of - dt.timedelta(days=warmup_days))
 
 
 def pending_dates(spark: SparkSession, folder: str) -> DataFrame:

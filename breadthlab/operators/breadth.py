@@ -69,6 +69,20 @@ def combined_breadth(classified: DataFrame, extra_keys: list[str] = ()) -> DataF
     return _with_percent(_with_percent(agg, "p"), "d").select(*extra_keys, *DAILY_COLUMNS)
 
 
+def segment_breadth(classified: DataFrame) -> DataFrame:
+    """Combined breadth per file segment, and for all segments together as segment ``all``.
+
+    ``classified`` keeps each row's ``segment``. The dates are those of
+    :func:`combined_breadth`; a segment with rows but no eligible symbol has zeros.
+    """
+    counts = classified.groupBy("date", F.col("segment").cast("string").alias("segment")).agg(*_counts("p"), *_counts("d"))
+    names = [*CLASS_COLUMNS["p"][:4], *CLASS_COLUMNS["d"][:4]]
+    overall = counts.groupBy("date").agg(F.lit("all").alias("segment"), *[F.sum(c).alias(c) for c in names])
+    overall = overall.where(F.col("total_p") > 0)
+    rows = overall.unionByName(counts.join(overall.select("date"), "date", "left_semi"))
+    return _with_percent(_with_percent(rows, "p"), "d").select("date", "segment", *MEASURE_COLUMNS)
+
+
 def filter_report_range(daily: DataFrame, start: dt.date | str | None = None,
                         end: dt.date | str | None = None) -> DataFrame:
     """Rows with ``start <= date <= end``; a missing bound means no limit on that side."""

@@ -134,15 +134,15 @@ def collapse_repeats(rows: DataFrame, keys: list[str], extra: list[str] = ()) ->
     )
 
 
-def panel_from_rows(rows: DataFrame) -> DataFrame:
-    """Panel from staged EQ rows, shuffled once by symbol.
+def panel_from_rows(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Panel from staged EQ rows, shuffled once by symbol; ``extra`` names further columns to keep.
 
     The shuffle by symbol also serves the per-symbol moving-average windows downstream,
     so the panel and its windows share one exchange. A symbol holds at most one row
     per trading date, so no symbol group outgrows the calendar.
     """
-    return collapse_repeats(rows.repartition("symbol"), ["symbol", "date"]).select(
-        "date", "symbol", "close_price", "deliv_per"
+    return collapse_repeats(rows.repartition("symbol"), ["symbol", "date"], extra).select(
+        "date", "symbol", "close_price", "deliv_per", *extra
     )
 
 

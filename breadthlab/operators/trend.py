@@ -6,11 +6,11 @@ running sum up to today minus the running sum up to ``day_idx - w``. Both are
 horizons of both measures cost one shuffle, one sort and one pass.
 
 Measures are fixed-point decimals; the windows work on their unscaled value (the
-decimal times ``10^scale``) as a 64-bit integer, so every sum is exact, stays in
+decimal times ``10^scale``) as a 64-bit integer, split into high and low bits that are
+summed apart. So every sum is exact for any value of the decimal type, stays in
 fixed-width codegen, and a value can be compared with its mean exactly: ``value * n``
 against the window sum. A flat series therefore stays sideways, and a value equal to
-any of its averages is sideways. Integer overflow fails the job (ANSI arithmetic)
-rather than rounding.
+any of its averages is sideways.
 """
 
 from __future__ import annotations
@@ -36,38 +36,52 @@ BULLISH, BEARISH, SIDEWAYS = "bullish", "bearish", "sideways"
 UNITS = 10 ** MEASURE_TYPE.scale
 
 
+# A measure's integer is HIGH * 2^LOW_BITS + LOW; sums of either part stay far below 2^63.
+LOW_BITS = 30
+
+
 def unscaled(c: Column) -> Column:
     """The measure as an exact integer count of its smallest unit."""
     return (c * F.lit(UNITS)).cast(LongType())
 
 
+def high_part(units: Column) -> Column:
+    """The bits above the lowest ``LOW_BITS``, with the sign."""
+    return F.shiftright(units, LOW_BITS)
+
+
+def low_part(units: Column) -> Column:
+    """The lowest ``LOW_BITS`` bits, never negative."""
+    return units.bitwiseAND(F.lit((1 << LOW_BITS) - 1))
+
+
 def _frames(partition: Sequence[str] = ()):
     by_symbol = Window.partitionBy(*partition, "symbol").orderBy("day_idx")
     return by_symbol.rangeBetween(Window.unboundedPreceding, 0), by_symbol
 
 
-def window_sums(value: Column, window: int, partition: Sequence[str] = ()) -> tuple[Column, Column]:
-    """Exact sum and count of non-null ``value`` over the last ``window`` trading dates.
+def window_sums(value: Column, window: int, partition: Sequence[str] = ()) -> tuple[Column, Column, Column]:
+    """Exact sums (high and low part) and count of ``value`` over the last ``window`` trading dates.
 
     ``partition`` adds keys in front of ``symbol`` (for independent runs in one job).
     """
     upto, by_symbol = _frames(partition)
     before = by_symbol.rangeBetween(Window.unboundedPreceding, -window)
-    units = unscaled(value)
-    s = F.coalesce(F.sum(units).over(upto), F.lit(0)) - F.coalesce(F.sum(units).over(before), F.lit(0))
+
+    def total(part: Column) -> Column:
+        return F.coalesce(F.sum(part).over(upto), F.lit(0)) - F.coalesce(F.sum(part).over(before), F.lit(0))
+
     n = F.count(value).over(upto) - F.coalesce(F.count(value).over(before), F.lit(0))
-    return s, n.cast(LongType())
+    return total(high_part(unscaled(value))), total(low_part(unscaled(value))), n.cast(LongType())
 
 
 def add_window_stats(df: DataFrame, value_col: str, tag: str,
                      horizons: Sequence[tuple[int, int]],
                      partition: Sequence[str] = ()) -> DataFrame:
-    """Add ``{tag}_s{w}`` (exact unscaled sum) and ``{tag}_n{w}`` (count) for each horizon."""
+    """Add ``{tag}_h{w}`` and ``{tag}_l{w}`` (exact sums) and ``{tag}_n{w}`` (count) for each horizon."""
     cols = {}
     for w, _ in horizons:
-        s, n = window_sums(F.col(value_col), w, partition)
-        cols[f"{tag}_s{w}"] = s
-        cols[f"{tag}_n{w}"] = n
+        cols[f"{tag}_h{w}"], cols[f"{tag}_l{w}"], cols[f"{tag}_n{w}"] = window_sums(F.col(value_col), w, partition)
     return df.withColumns(cols)
 
 
@@ -84,10 +98,12 @@ def trend_expr(value_col: str, tag: str, horizons: Sequence[tuple[int, int]]) ->
     v = unscaled(F.col(value_col))
     above = below = None
     for w, _ in horizons:
-        scaled = v * F.col(f"{tag}_n{w}")
-        s = F.col(f"{tag}_s{w}")
-        above = (scaled > s) if above is None else above & (scaled > s)
-        below = (scaled < s) if below is None else below & (scaled < s)
+        n = F.col(f"{tag}_n{w}")
+        low = low_part(v) * n - F.col(f"{tag}_l{w}")
+        high = high_part(v) * n - F.col(f"{tag}_h{w}") + high_part(low)
+        over, under = (high > 0) | ((high == 0) & (low_part(low) > 0)), high < 0
+        above = over if above is None else above & over
+        below = under if below is None else below & under
     return (
         F.when(~eligible_expr(value_col, tag, horizons), F.lit(None).cast("string"))
         .when(above, F.lit(BULLISH))
@@ -99,7 +115,8 @@ def trend_expr(value_col: str, tag: str, horizons: Sequence[tuple[int, int]]) ->
 def average_expr(tag: str, window: int, minimum: int) -> Column:
     """The mean as a double, null below the minimum of observations."""
     n = F.col(f"{tag}_n{window}")
-    total = F.col(f"{tag}_s{window}").cast(DoubleType()) / F.lit(float(UNITS))
+    high, low = (F.col(f"{tag}_{part}{window}").cast(DoubleType()) for part in "hl")
+    total = (high * F.lit(float(1 << LOW_BITS)) + low) / F.lit(float(UNITS))
     return F.when(n >= minimum, total / n)
 
 

@@ -1,6 +1,6 @@
 """End-to-end breadth plans over a panel: calendar, averages, classes, daily and monthly.
 
-Everything here is lazy. The panel is shuffled once by symbol; the calendar (one row
+All but the reports is lazy. The panel is shuffled once by symbol; the calendar (one row
 per trading date) is broadcast to it; one window operator computes every horizon of
 both measures; one aggregate by date produces the daily rows.
 """
@@ -19,9 +19,11 @@ from breadthlab.operators.breadth import (
     filter_report_range,
     monthly_breadth,
     round_daily,
+    segment_breadth,
 )
 from breadthlab.operators.calendar import trading_calendar, with_day_index
 from breadthlab.operators.trend import DEFAULT_HORIZONS, classify, trend_runs
+from breadthlab.sources.store import materialize
 
 Horizons = Sequence[tuple[int, int]]
 
@@ -55,6 +57,12 @@ def full_history_breadth(panel: DataFrame, price_horizons: Horizons = DEFAULT_HO
     return combined_breadth(classified_panel(panel, price_horizons, delivery_horizons))
 
 
+def breadth_by_segment(panel: DataFrame) -> DataFrame:
+    """Full-history breadth per file segment and overall, from a panel that keeps ``segment``."""
+    horizons = {"price": DEFAULT_HORIZONS, "delivery": DEFAULT_HORIZONS}
+    return segment_breadth(classify(indexed_panel(panel), horizons, keep=["segment"]))
+
+
 def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
@@ -89,24 +97,28 @@ def report_bounds(as_of: dt.date | str, report_days: int = REPORT_DAYS,
 
 def report_daily(panel: DataFrame, as_of: dt.date | str, report_days: int = REPORT_DAYS,
                  warmup_days: int | None = WARMUP_DAYS, horizons: Horizons = DEFAULT_HORIZONS,
-                 rounded: bool = True) -> DataFrame:
+                 rounded: bool = True, delivery_horizons: Horizons | None = None) -> DataFrame:
     """Daily breadth for the report year ending at ``as_of``.
 
     The input is cut to the warm-up start first (a per-symbol window cannot push a
     date filter down by itself), the averages run over that input, and the report
-    range is applied after them.
+    range is applied after them. Delivery uses ``horizons`` unless it has its own.
     """
     data_start, report_start, end = report_bounds(as_of, report_days, warmup_days)
     cut = filter_report_range(panel, data_start, end)
-    daily = filter_report_range(full_history_breadth(cut, horizons, horizons), report_start, end)
+    daily = filter_report_range(full_history_breadth(cut, horizons, delivery_horizons or horizons), report_start, end)
     return round_daily(daily) if rounded else daily
 
 
 def breadth_reports(panel: DataFrame, as_of: dt.date | str, report_days: int = REPORT_DAYS,
-                    warmup_days: int | None = WARMUP_DAYS,
-                    horizons: Horizons = DEFAULT_HORIZONS) -> tuple[DataFrame, DataFrame]:
-    """``(monthly, daily)`` reports for the year ending at ``as_of``; daily is rounded."""
-    daily = report_daily(panel, as_of, report_days, warmup_days, horizons, rounded=False)
+                    warmup_days: int | None = WARMUP_DAYS, horizons: Horizons = DEFAULT_HORIZONS,
+                    delivery_horizons: Horizons | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(monthly, daily)`` reports for the year ending at ``as_of``; daily is rounded.
+
+    The daily rows (one per date) are computed once and stored; both reports read them.
+    """
+    daily = report_daily(panel, as_of, report_days, warmup_days, horizons, False, delivery_horizons)
+    daily = materialize(daily)
     return monthly_breadth(daily), round_daily(daily)
 
 

@@ -15,14 +15,15 @@ The rules, in the order they apply:
 * For each ``(date, segment)`` the first of stored, primary, archive whose copy has a
   data line supplies the whole day.
 
-The lines table is the only large input. It is scanned twice: once through a partial
-aggregate that reduces it to one small profile row per copy (header and whether it
-has data), and once for the data lines, which are joined to the per-copy table.
+The lines table is the only large input. Its text is read once, for the data lines, which
+are joined to the per-copy table. What each copy looks like comes from narrower scans: the
+header lines through a pushed filter, and whether there are data lines from two integer
+columns. Jobs over some dates only pass the copies of those dates (:func:`lines_of`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -31,11 +32,31 @@ from breadthlab.functions import file_date, is_weekday, source_priority, strip_w
 # Largest number of manifest copies for which the per-copy table (one header per
 # copy, a few hundred bytes) is broadcast to the line scan; above it the join shuffles.
 BROADCAST_MAX_COPIES = 200_000
+PUSHED_COPIES = 5_000
 
 # Header names the ingestion needs, and the measure columns it reads.
 SYMBOL, SERIES, CLOSE, DELIV, DATE1 = "SYMBOL", "SERIES", "CLOSE_PRICE", "DELIV_PER", "DATE1"
 
 
+def csv_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A landing log and its lines from a folder of files ``<source>/<segment>/<file name>``.
+
+    Every file is one copy, read whole by one task: a daily file has a few thousand lines.
+    """
+    place = F.split(F.col("_metadata.file_path"), "/")
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.url_decode(F.element_at(place, -1)).alias("file_name"),
+        F.element_at(place, -3).alias("source"),
+        F.element_at(place, -2).cast(IntegerType()).alias("segment"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        "value",
+    )
+    text = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    lines = files.select("file_id", F.posexplode(text).alias("line_no", "line"))
+    return files.drop("value"), lines
+
+
 def latest_landings(manifest: DataFrame) -> DataFrame:
     """One row per ``(file_name, source, segment)``: the copy that landed last.
 
@@ -74,15 +95,27 @@ def counted_copies(manifest: DataFrame) -> DataFrame:
     )
 
 
+def lines_of(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the copies in ``manifest``, selected inside the scan.
+
+    For a manifest that was cut to a few dates, this keeps the scan from reading the text
+    of all others. Up to ``PUSHED_COPIES`` ids are pushed as they are; of more, the range.
+    """
+    ids = [row.file_id for row in manifest.select("file_id").distinct().limit(PUSHED_COPIES + 1).collect()]
+    if len(ids) <= PUSHED_COPIES:
+        return lines.where(F.col("file_id").isin(ids))
+    low, high = manifest.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines.where(F.col("file_id").between(low, high))
+
+
 def copy_profiles(lines: DataFrame) -> DataFrame:
     """One row per copy in the lines table: its raw header and whether it has a data line.
 
     Repeated lines carry the same text, so ``max`` over the header line is exact.
     """
-    return lines.groupBy("file_id").agg(
-        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"),
-        (F.max("line_no") > 0).alias("has_data"),
-    )
+    headers = lines.where(F.col("line_no") == 0).groupBy("file_id").agg(F.max("line").alias("header"))
+    data = lines.groupBy("file_id").agg((F.max("line_no") > 0).alias("has_data"))
+    return data.join(headers, "file_id", "left")
 
 
 def header_names(header: Column) -> Column:
@@ -108,10 +141,10 @@ def choose_copies(copies: DataFrame) -> DataFrame:
     """For each ``(date, segment)``, the copy that supplies the day.
 
     The first of stored, primary, archive whose copy has a data line wins; header-only
-    copies never win. ``n_sources`` counts sources with a counted copy, header-only
+    copies and those of unknown sources never win. ``n_sources`` counts sources with a counted copy, header-only
     ones included. Dates whose copies are all header-only give no row.
     """
-    rank = F.when(F.col("has_data"), F.struct(F.col("priority"), F.col("file_id")))
+    rank = F.when(F.col("has_data") & F.col("priority").isNotNull(), F.struct(F.col("priority"), F.col("file_id")))
     return (
         copies.groupBy("date", "segment")
         .agg(

@@ -12,12 +12,20 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breadthlab.operators.ingest import collapse_repeats
 from breadthlab.operators.breadth import DAILY_COLUMNS, MEASURE_COLUMNS
 
+CLEAN_SCHEMA = (
+    "symbol string, close_price decimal(18,4), deliv_per decimal(18,4), file_id bigint, line_no int, source string,"
+    " segment int, fields array<struct<name: string, value: string>>, run bigint, date date"
+)
+RUN_SCHEMA = "date date, run bigint"
+LANDING_SCHEMA = "file_name string, source string, segment int, file_id bigint, landed_at timestamp, superseded bigint"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
@@ -81,20 +89,47 @@ def store_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def write_clean_days(staged: DataFrame, path: str) -> None:
-    """Write (or replace) the date partitions present in ``staged`` under ``path``."""
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def current_runs(spark: SparkSession, path: str) -> DataFrame | None:
+    """Per date that any run looked at, the last run that did (``date, run``)."""
+    runs = read_if_present(spark, f"{path}/_runs", RUN_SCHEMA)
+    return None if runs is None else runs.groupBy("date").agg(F.max("run").alias("run"))
+
+
+def write_clean_days(staged: DataFrame, dates: DataFrame, path: str) -> None:
+    """Write the rows of one run into the store under ``path``, replacing its dates.
+
+    ``dates`` lists every date the run looked at, also those that gave no rows: they are
+    recorded after the rows, and readers take a date's rows from its last run only. A date
+    whose newest copy is empty thus loses the rows of earlier runs.
+    """
+    spark = staged.sparkSession
+    earlier = current_runs(spark, path)
+    run = 1 + ((earlier.agg(F.max("run")).first()[0] or 0) if earlier is not None else 0)
     (
         store_rows(staged)
+        .withColumn("run", F.lit(run).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(path)
     )
+    dates.select("date", F.lit(run).cast("bigint").alias("run")).distinct().write.mode("append").parquet(f"{path}/_runs")
 
 
 def read_clean_days(spark: SparkSession, path: str) -> DataFrame:
     """The clean store with every column."""
-    return spark.read.parquet(path)
+    rows = spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    return rows.join(F.broadcast(current_runs(spark, path)), ["date", "run"]).drop("run")
 
 
 def panel_from_store(spark: SparkSession, path: str) -> DataFrame:
@@ -103,10 +138,29 @@ def panel_from_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stored_dates(spark: SparkSession, path: str) -> DataFrame:
-    """Dates the clean store holds (its partition values)."""
+    """Dates for which the clean store holds rows."""
     return read_clean_days(spark, path).select("date").distinct()
 
 
+def upsert_landings(latest: DataFrame, path: str) -> DataFrame:
+    """Merge the latest landings into the landing table at ``path`` and return the table.
+
+    A later copy replaces the stored one of its file name, source and segment. The table is
+    written as a new version beside the old ones, so readers never see half of it.
+    """
+    spark, keys = latest.sparkSession, ["file_name", "source", "segment"]
+    stored, version = read_if_present(spark, path, LANDING_SCHEMA + ", version int"), 0
+    if stored is not None:
+        version = stored.agg(F.max("version")).first()[0] or 0
+        both = latest.unionByName(stored.where(F.col("version") == version).drop("version"))
+        newest = F.max_by(F.struct("file_id", "landed_at"), F.struct("landed_at", "file_id"))
+        both = both.groupBy(*keys).agg(newest.alias("newest"), F.max("superseded").alias("superseded"))
+        latest = both.select(*keys, "newest.*", "superseded")
+    target = f"{path}/version={version + 1}"
+    latest.write.parquet(target)
+    return spark.read.schema(LANDING_SCHEMA).parquet(target)
+
+
 def write_reports(daily: DataFrame, monthly: DataFrame, path: str) -> tuple[str, str]:
     """Write the daily and monthly reports as CSV, rounded to 2 places, in date order.
 

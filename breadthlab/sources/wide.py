@@ -30,19 +30,22 @@ def unpivot_matrix_lines(lines: DataFrame, value_name: str) -> DataFrame:
     """Long rows ``(date, symbol, <value_name>)`` from ``(line_no, line)`` rows of a matrix.
 
     Line 0 is the header. Data lines whose date does not parse are dropped; every
-    header symbol gets a row for every data line, empty cells included (as nulls).
+    header symbol gets a row for every data line, empty and missing cells included (as nulls).
     """
     header = (
         lines.where(F.col("line_no") == 0)
         .select(F.posexplode(F.split("line", ",", -1)).alias("pos", "symbol"))
         .where(F.col("pos") > 0)
     )
+    width = lines.where(F.col("line_no") == 0).agg(F.max(F.size(F.split("line", ",", -1)))).first()[0] or 0
+    cells = F.split("line", ",", -1)
+    missing = F.array_repeat(F.lit(""), F.greatest(F.lit(0), F.lit(width) - F.size("cells")))
     cells = (
         lines.where(F.col("line_no") > 0)
-        .select(F.split("line", ",", -1).alias("cells"))
+        .select(cells.alias("cells"))
         .select(
             F.try_to_date(F.get("cells", 0), "yyyy-MM-dd").alias("date"),
-            F.posexplode("cells").alias("pos", "cell"),
+            F.posexplode(F.concat("cells", missing)).alias("pos", "cell"),
         )
         .where(F.col("date").isNotNull() & (F.col("pos") > 0))
     )
@@ -65,12 +68,12 @@ def matrix_dates(lines: DataFrame) -> DataFrame:
 def unpivoted_dates(lines: DataFrame) -> DataFrame:
     """The dates :func:`unpivot_matrix_lines` gives rows for, found without unpivoting.
 
-    A data line gives rows when its date parses and it has a cell after the date, as
-    long as the header names at least one symbol; the header check reads one line.
+    A data line gives rows when its date parses, as long as the header names at least one
+    symbol; the header check reads one line.
     """
     header_has_symbols = lines.where((F.col("line_no") == 0) & F.col("line").contains(",")).limit(1).count() > 0
     dates = (
-        lines.where((F.col("line_no") > 0) & F.col("line").contains(","))
+        lines.where(F.col("line_no") > 0)
         .select(F.try_to_date(F.substring_index("line", ",", 1), "yyyy-MM-dd").alias("date"))
         .where(F.col("date").isNotNull())
     )
@@ -111,18 +114,21 @@ def matrix_lines(panel: DataFrame, measure: str) -> DataFrame:
             ",",
         ).alias("names")
     ).select(F.lit(0).alias("line_no"), F.concat_ws(",", F.lit(DATE_KEY), "names").alias("line"))
-    values = panel.where(F.col(measure).isNotNull()).join(symbols, "symbol")
+    values = panel.join(symbols, "symbol").where(F.col(measure).isNotNull())
     per_date = values.groupBy("date").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", F.col(measure).cast("string")))).alias("m")
+        F.array_sort(F.collect_list(F.struct("pos", F.col(measure).cast("string").alias("value")))).alias("cells")
     )
     dates = panel.select("date").distinct().join(per_date, "date", "left")
-    fields = F.transform(
-        F.sequence(F.lit(1), F.lit(n_symbols)),
-        lambda i: F.coalesce(F.element_at(F.coalesce("m", F.create_map().cast("map<int,string>")), i), F.lit("")),
+    # Each value is preceded by the commas since the value before it (or since the date).
+    cells = F.coalesce("cells", F.array().cast("array<struct<pos:int,value:string>>"))
+    before = F.concat(F.array(F.lit(0)), F.transform(cells, lambda x: x["pos"]))
+    written = F.zip_with(
+        cells, F.slice(before, F.lit(1), F.size(cells)), lambda x, last: F.concat(F.repeat(F.lit(","), x["pos"] - last), x["value"])
     )
+    rest = F.repeat(F.lit(","), F.lit(n_symbols) - F.element_at(before, -1))
     data = dates.select(
         F.row_number().over(Window.orderBy("date")).cast(IntegerType()).alias("line_no"),
-        F.concat_ws(",", F.date_format("date", "yyyy-MM-dd"), F.array_join(fields, ",")).alias("line"),
+        F.concat(F.date_format("date", "yyyy-MM-dd"), F.array_join(written, ""), rest).alias("line"),
     )
     return header.unionByName(data)
 

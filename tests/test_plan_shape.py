@@ -12,7 +12,7 @@ import pytest
 from breadthlab.operators import audit
 from breadthlab.operators.ingest import duplicate_keys, filter_series, ingest_day_files
 from breadthlab.plans.breadth import full_history_breadth
-from breadthlab.sources.dayfiles import scan_day_files
+from breadthlab.sources.dayfiles import lines_of, scan_day_files
 from breadthlab.sources.store import materialize
 from breadthlab.sources.tables import day_file_tables
 
@@ -27,9 +27,9 @@ def _plan(df, mode="simple"):
 def _text_in_shuffles(df):
     """Plan lines that put the raw ``line`` text into a shuffle.
 
-    That is an exchange whose input holds ``line`` itself, or a partial aggregate
-    whose buffer is the bare ``line`` (as a dedup of raw lines builds), since that
-    buffer is what the exchange above it carries.
+    That is an exchange whose input holds ``line`` itself, or a partial aggregate that
+    takes any bare ``line`` (as a dedup of raw lines does), since that buffer is what the
+    exchange above it carries. The header lines, one of each copy, are found by a maximum.
     """
     found = []
     for block in _plan(df, "formatted").split("\n\n"):
@@ -37,7 +37,7 @@ def _text_in_shuffles(df):
         for line in block.splitlines():
             if re.match(r"\(\d+\) (Shuffle|Exchange)", head) and line.startswith("Input") and re.search(r"\bline#", line):
                 found.append(line)
-            if line.startswith("Functions") and re.search(r"partial_\w+\(line#", line):
+            if line.startswith("Functions") and re.search(r"partial_first\(line#", line):
                 found.append(line)
     return found
 
@@ -63,9 +63,18 @@ def test_windows_reuse_the_panel_partitioning(tables):
     assert "Exchange hashpartitioning(symbol" not in plan
 
 
-def test_line_scan_reads_only_needed_columns(plan):
-    scans = [line for line in plan.splitlines() if "dayfile_lines" in line and "ReadSchema" in line]
-    assert scans and all("struct<file_id:bigint,line_no:int,line:string>" in s or "line_no" in s for s in scans)
+def test_line_text_is_read_once(tables):
+    """Besides the header lines, which a pushed filter selects."""
+    plan = _plan(ingest_day_files(*tables))
+    scans = {line.strip(" +-:*()0123456789") for line in plan.splitlines() if "FileScan parquet" in line and "line_no" in line}
+    text = [scan for scan in scans if "line:string" in scan]
+    assert len([scan for scan in text if "EqualTo(line_no,0)" not in scan]) == 1 and len(text) <= 2
+
+
+def test_a_few_dates_are_selected_inside_the_scan(tables):
+    manifest, lines = tables
+    few = manifest.orderBy("file_id").limit(3)
+    assert "In(file_id" in _plan(ingest_day_files(few, lines_of(few, lines)))
 
 
 @pytest.mark.parametrize("job", [scan_day_files, filter_series, duplicate_keys, audit.file_quality_report])
