@@ -1,7 +1,7 @@
 """Score documents for toxicity with a convolutional text classifier.
 
 The classifier reads whole texts, in lower case, as hashed words. It is trained on at most
-TRAINING_DOCUMENTS labelled documents, those with the smallest hashes. Part of them sets a
+TRAINING_DOCUMENTS labelled documents, those whose ids have the smallest hashes. Part of them sets a
 threshold for each language, told by its most common short words; the score is shifted so
 that every language's threshold lies at 0.5.
 
@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breadthlab.llm.frames import per_batch
+from breadthlab.llm.frames import per_batch, written
 from breadthlab.llm.text_cnn import BUCKETS, TextCnn, Texts
 from breadthlab.llm.words import ALPHANUMERIC, split_words
 from breadthlab.sources.tables import read_table
@@ -111,12 +111,26 @@ def scorer(shared: Broadcast) -> Callable[[pa.Array], pa.Array]:
     return score
 
 
-def toxicity_score(labelled: DataFrame, text: Column) -> Column:
-    """The score of `text`, learnt from `labelled` (text and toxic, 0 or 1; other labels are left out)."""
-    known = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("double").alias("toxic"))
-    sample = known.orderBy(F.xxhash64("text"), "text", "toxic").limit(TRAINING_DOCUMENTS).toArrow()
+def training_sample(docs: DataFrame, labels: DataFrame) -> pa.Table:
+    """Texts and labels of at most TRAINING_DOCUMENTS labelled documents, those whose ids have the smallest hashes.
+
+    Only ids and labels are sorted; the chosen few are then looked up in `docs`. Of several
+    texts with one id, the first in order is taken.
+    """
+    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = written(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS), "training-labels")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    return texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("text", F.col("toxic").cast("double").alias("toxic")).toArrow()
+
+
+def toxicity_score(docs: DataFrame, labels: DataFrame, text: Column) -> Column:
+    """The score of `text`, learnt from documents (doc_id, text) and labels (doc_id, toxic).
+
+    Labels other than 0 and 1 are left out.
+    """
+    sample = training_sample(docs, labels)
     model = fit_classifier(sample["text"], sample["toxic"].to_numpy())
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     return per_batch(partial(scorer, shared), "double", text)
 
 
@@ -124,7 +138,6 @@ def document_toxicity(spark, folder: str) -> DataFrame:
     """Per document: whether it is held out from training, its score and the predicted label."""
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % HELD_OUT_FOLDS == 0
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    scores = toxicity_score(docs.select("doc_id", "text").join(labels, "doc_id"), F.col("text"))
+    scores = toxicity_score(docs, read_table(spark, folder, "labels").where(~held_out), F.col("text"))
     scored = docs.select("doc_id", held_out.alias("held_out"), scores.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -21,13 +21,13 @@ def labelled(spark, make_sentence):
 
 
 def test_new_documents_are_told_apart(labelled):
-    scored = labelled.withColumn("score", toxicity_score(labelled.where("doc_id < 900"), F.col("text")))
+    scored = labelled.withColumn("score", toxicity_score(labelled, labelled.where("doc_id < 900"), F.col("text")))
     result = scored.where("doc_id >= 900").collect()
     assert sum((row.score >= 0.5) == bool(row.toxic) for row in result) / len(result) > 0.95
 
 
 def test_every_text_has_a_score(labelled, odd_documents, odd_rows, no_documents):
-    score = toxicity_score(labelled, F.col("text"))
+    score = toxicity_score(labelled, labelled, F.col("text"))
     result = odd_documents.select("text", score.alias("score")).collect()
     assert len(result) == len(odd_rows) and all(0 <= row.score <= 1 for row in result)
     assert len({row.score for row in result if not (row.text or "").strip()}) == 1
@@ -36,4 +36,4 @@ def test_every_text_has_a_score(labelled, odd_documents, odd_rows, no_documents)
 
 def test_one_label_is_not_enough(labelled):
     with pytest.raises(ValueError, match="toxic"):
-        toxicity_score(labelled.where("toxic = 0"), F.col("text"))
+        toxicity_score(labelled, labelled.where("toxic = 0"), F.col("text"))
