@@ -22,7 +22,9 @@ def test_sources_come_near_their_targets(spark):
     )
     taken, mix = with_copies(docs, "size", F.col("doc_id"))
     sums = taken.groupBy("source").agg(
-        F.sum(F.col(mix)["copies"] * F.col("size")).alias("taken"), F.max(F.col(mix)["target"]).alias("target"), F.max(F.col(mix)["copies"]).alias("most")
+        F.sum(F.col(mix)["copies"] * F.col("size")).alias("taken"),
+        F.max(F.col(mix)["target"]).alias("target"),
+        F.max(F.col(mix)["copies"]).alias("most"),
     )
     for row in sums.collect():
         assert abs(row.taken / row.target - 1) < 0.005 and row.most <= 2
