@@ -18,7 +18,6 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +29,6 @@ from breadthlab.sources.tables import read_table
 EXAMPLES = 6000
 PRECISION = 0.99
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-#: Texts without any of this hold nothing that a pattern could find.
-WORTH_READING = r"[0-9]{2}|@|[\[( ]at[\]) ] ?[A-Za-z0-9-]+(?: ?[\[( ] ?dot|\.[A-Za-z0-9-])"
 
 
 @cache
@@ -71,9 +68,8 @@ def finder(model: BoostedTrees, threshold: float) -> Callable[[pa.Array], pa.Arr
 
     def find(texts: pa.Array) -> pa.Array:
         found: list[list[list[dict]]] = [[[] for _ in texts] for _ in range(2)]
-        worth = pc.fill_null(pc.match_substring_regex(texts, WORTH_READING), False)
-        for row in np.flatnonzero(worth.to_numpy(zero_copy_only=False)).tolist():
-            for part, spans in zip(found, find_spans(texts[row].as_py(), model, threshold), strict=True):
+        for row, text in enumerate(texts):
+            for part, spans in zip(found, find_spans(text.as_py() or "", model, threshold), strict=True):
                 part[row] = [{"kind": KINDS[kind], "start": start, "end": end} for kind, start, end in spans]
         return pa.StructArray.from_arrays([pa.array(x, span) for x in found], names=["certain", "added"])
 

@@ -41,3 +41,10 @@ def test_texts_are_redacted(make_documents):
     docs = make_documents([(i, text, *[None] * 7) for i, text in enumerate(texts)])
     found = [row.text for row in redact(docs).orderBy("doc_id").collect()]
     assert found == ["write to [EMAIL] or [EMAIL]", texts[1], None, "🙂 [PHONE]!"]
+
+
+def test_values_of_single_digits_and_spaced_addresses_are_found(make_documents):
+    texts = ["ping 8.8.8.8 now", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "+1 2 3 4 5 6 7 8 9", "write to jane [ at ] mail [ dot ] org"]
+    docs = make_documents([(i, text, *[None] * 7) for i, text in enumerate(texts)])
+    found = [row.text for row in redact(docs).orderBy("doc_id").collect()]
+    assert found == ["ping [IP] now", "[CARD]", "[PHONE]", "write to [EMAIL]"]
