@@ -19,6 +19,8 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = frozenset("script style noscript template textarea select svg math iframe object canvas title".split())
+#: Of these, a tag that ends in a slash is a whole element.
+FOREIGN = frozenset({"svg", "math"})
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong"
     " sub sup time tt u var wbr br button input".split()
@@ -78,6 +80,8 @@ def blocks_of(html: str) -> list[Block]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None and (tag not in INLINE or all(t in INLINE for t, _ in open_tags[depth:])):
                 del open_tags[depth:]
+        elif tag in FOREIGN and token["rest"].endswith("/"):
+            continue
         elif tag in HIDDEN:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(html, at)
             at = end.end() if end else len(html)

@@ -22,6 +22,11 @@ def test_blocks_follow_the_markup():
     assert blocks_of("") == [] and blocks_of("<p <p") == []
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    page = '<p>a<svg class="icon"/>b</p><math/><p>c<svg><text>no</text></svg></p><svg width="1" /><p>d</p>'
+    assert [block.text for block in blocks_of(page)] == ["a", "b", "c", "d"]
+
+
 def test_the_article_is_found(spark):
     rows = [(1, PAGE), (2, None), (3, ""), (4, PAGE), (5, "<nav>menu</nav>"), (6, "<article>" + "<p>Long one.</p>" * 5000 + "</article>")]
     found = spark.createDataFrame(rows, "page_id int, html string").withColumn("text", main_text(F.col("html"))).collect()
