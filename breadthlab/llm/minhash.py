@@ -8,6 +8,7 @@ has; two signatures agree in a byte about as often as the texts share shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -108,21 +109,35 @@ def fingerprint(texts: pa.Array) -> pa.StructArray:
 FINGERPRINT_TYPE = "struct<n_shingles: bigint, digest: bigint, bands: array<bigint>, signature: binary>"
 
 
+def rejected(bounds: list[int], similarity: float) -> float:
+    """The probability that a pair of this similarity has too few matches after any batch."""
+    batch = np.array([comb(BATCH, k) * similarity**k * (1 - similarity) ** (BATCH - k) for k in range(BATCH + 1)])
+    left = np.ones(1)
+    for bound in bounds:
+        left = np.convolve(left, batch)
+        left[:bound] = 0
+    return 1 - float(left.sum())
+
+
 def least_matches(similarity: float, miss: float) -> list[int]:
     """After each batch of compared bytes, the fewest matches that keep a pair in the race.
 
-    With fewer, the posterior probability that the similarity is at least `similarity` is
-    below `miss` (from a uniform prior; unequal shingles agree in a byte once in 256).
+    With fewer, the posterior probability that the similarity is at least `similarity` is too
+    small (from a uniform prior; unequal shingles agree in a byte once in 256). How small it
+    may be is set so that all batches together reject at most a share `miss` of the pairs
+    whose similarity is just `similarity`.
     """
     grid = (np.arange(4000) + 0.5) / 4000
     log_hit, log_miss = np.log(grid + (1 - grid) / 256), np.log((1 - grid) * 255 / 256)
-    bounds = []
+    posteriors = []
     for seen in range(BATCH, HASHES + 1, BATCH):
         matches = np.arange(seen + 1)[:, None]
         weight = matches * log_hit + (seen - matches) * log_miss
         weight = np.exp(weight - weight.max(axis=1, keepdims=True))
-        posterior = weight[:, grid >= similarity].sum(axis=1) / weight.sum(axis=1)
-        bounds.append(int(np.argmax(posterior >= miss)))
+        posteriors.append(weight[:, grid >= similarity].sum(axis=1) / weight.sum(axis=1))
+    least = miss
+    while rejected(bounds := [int(np.argmax(p >= least)) for p in posteriors], similarity) > miss:
+        least /= 2
     return bounds
 
 

@@ -3,8 +3,9 @@
 Documents are linked when they share at least 85 % of their distinct five-word shingles
 (words in lower case), and a group is everything that links connect. Candidates come from
 MinHash bands: 32 keys of 8 hashes each, of which two texts over the limit share none once
-in 27,000 cases at most. Candidate pairs pass a sequential Bayesian test on their
-signatures, and the survivors are compared on their full shingle sets.
+in 26,000 cases at most. Candidate pairs pass a sequential Bayesian test on their
+signatures, which loses no more of them than the bands, and the survivors are compared on
+their full shingle sets.
 
 Texts with equal shingle sets count as one node, so exact copies are never compared. First,
 every node is compared with the smallest node of each of its buckets (a bucket holds the
@@ -31,7 +32,8 @@ from breadthlab.llm.minhash import FINGERPRINT_TYPE, fingerprint, least_matches,
 from breadthlab.sources.tables import read_table
 
 SIMILAR_PERCENT = 85
-MISS_PROBABILITY = 1e-3
+#: The share of pairs at the limit that the signature test may lose, no more than the bands do.
+MISS_PROBABILITY = 3e-5
 BLOCK_NODES = 500
 
 

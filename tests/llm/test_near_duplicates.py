@@ -7,8 +7,8 @@ import itertools
 import numpy as np
 import pyarrow as pa
 
-from breadthlab.llm.minhash import HASHES, fingerprint, least_matches, matrix, similar
-from breadthlab.llm.near_duplicates import grouped, keep_one_of_each
+from breadthlab.llm.minhash import BANDS, HASHES, ROWS, fingerprint, least_matches, matrix, similar
+from breadthlab.llm.near_duplicates import MISS_PROBABILITY, grouped, keep_one_of_each
 
 
 def shingle_set(text: str | None) -> frozenset:
@@ -67,3 +67,9 @@ def test_bounds_seldom_reject_pairs_at_the_limit():
     random = np.random.default_rng(1)
     matches = np.cumsum(random.random((20_000, HASHES)) < 0.85, axis=1)[:, 31::32]
     assert (matches < least_matches(0.85, 1e-3)).any(axis=1).mean() < 0.01
+
+
+def test_all_batches_together_lose_no_more_than_the_bands():
+    matches = np.cumsum(np.random.default_rng(2).binomial(32, 0.85, (1_000_000, HASHES // 32)), axis=1)
+    lost = (matches < least_matches(0.85, MISS_PROBABILITY)).any(axis=1).mean()
+    assert lost <= (1 - 0.85**ROWS) ** BANDS
