@@ -1,9 +1,9 @@
 """Score documents for toxicity with a convolutional text classifier.
 
 The classifier reads whole texts, in lower case, as hashed words. It is trained on at most
-TRAINING_DOCUMENTS labelled documents, those whose ids have the smallest hashes. Part of them sets a
-threshold for each language, told by its most common short words; the score is shifted so
-that every language's threshold lies at 0.5.
+TRAINING_DOCUMENTS labelled documents, those whose ids have the smallest hashes. All other
+labelled documents set a threshold for each language, told by its most common short words;
+the score is shifted so that every language's threshold lies at 0.5.
 
 Defined results: null and empty texts get the score of a text without words; repeated rows
 get equal scores; without labelled documents of both kinds, fitting is an error; no
@@ -12,8 +12,7 @@ documents give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -29,7 +28,9 @@ from breadthlab.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 6000
 HELD_OUT_FOLDS = 5
-LEAST_EXAMPLES = 20
+PRIOR_EXAMPLES = 20
+#: Outputs are counted in steps of 1 / STEPS, up to FARTHEST on both sides of 0.
+STEPS, FARTHEST = 50, 40
 #: The most common short words of each language that gets a threshold of its own.
 COMMON_WORDS = {
     "en": "the of and to in is that it was for on are with as he be at by this from",
@@ -49,19 +50,6 @@ def common_words() -> np.ndarray:
     return table
 
 
-@dataclass
-class Classifier:
-    """The network and, per language, the output that counts as its threshold."""
-
-    network: TextCnn
-    thresholds: np.ndarray
-
-    def score(self, tables: np.ndarray, common: np.ndarray, texts: Texts) -> np.ndarray:
-        """Scores from 0 to 1; from 0.5 on a text counts as toxic."""
-        shifted = self.network.logits(tables, texts) - self.thresholds[language(common, texts)]
-        return 1 / (1 + np.exp(-shifted.astype(np.float64)))
-
-
 def language(common: np.ndarray, texts: Texts) -> np.ndarray:
     """The language with most common words in each text, by its place in COMMON_WORDS."""
     if len(texts.bounds) < 2:
@@ -69,17 +57,39 @@ def language(common: np.ndarray, texts: Texts) -> np.ndarray:
     return np.add.reduceat(common[texts.buckets[:, 0]], texts.bounds[:-1], axis=0).argmax(axis=1)
 
 
-def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The output between two examples that gives the best F1 for label 1."""
-    order = np.argsort(-logits)
-    hits, chosen = np.cumsum(labels[order]), np.arange(1, len(order) + 1)
-    best = int((2 * hits / (chosen + labels.sum())).argmax())
-    after = logits[order][min(best + 1, len(order) - 1)]
-    return float(logits[order][best] + after) / 2
+def best_threshold(counts: np.ndarray) -> float:
+    """The output that gives the best F1 for label 1, from counts by step of the output and label."""
+    down = counts[::-1]
+    hits, chosen = np.cumsum(down[:, 1]), np.cumsum(down.sum(axis=1))
+    best = int((2 * hits / np.maximum(chosen + hits[-1], 1e-9)).argmax())
+    below = np.flatnonzero(down[best + 1 :].sum(axis=1))
+    gap = int(below[0]) if len(below) else 0
+    return (len(counts) - 1 - best - gap / 2 - STEPS * FARTHEST) / STEPS
 
 
-def fit_classifier(texts: pa.Array, labels: np.ndarray) -> Classifier:
-    """Train the network on three quarters of the texts and set the thresholds on the others."""
+def language_thresholds(scored: DataFrame, labels: DataFrame) -> list[float]:
+    """Per language, the output from which a text counts as toxic.
+
+    `scored` has doc_id and found (language, output); `labels` has doc_id and toxic. All their
+    documents are counted, by language, step of the output and label. Each language's counts
+    are joined by the common ones, scaled to PRIOR_EXAMPLES toxic documents, so a language
+    with few examples stays near the common threshold.
+    """
+    step = F.floor((F.col("found.output") + FARTHEST) * STEPS)
+    step = F.greatest(F.lit(0), F.least(F.lit(2 * FARTHEST * STEPS - 1), step)).cast("int")
+    rows = scored.join(labels, "doc_id").groupBy(F.col("found.language").alias("language"), step.alias("step"), "toxic")
+    counted = rows.agg(F.count("*").alias("n")).toArrow()
+    counts = np.zeros((len(COMMON_WORDS), 2 * FARTHEST * STEPS, 2))
+    place = tuple(counted[name].to_numpy().astype(np.int64) for name in ("language", "step", "toxic"))
+    counts[place] = counted["n"].to_numpy()
+    common = counts.sum(axis=0)
+    if not common[:, 1].any():
+        return [0.0] * len(counts)
+    return [best_threshold(own + common * PRIOR_EXAMPLES / common[:, 1].sum()) for own in counts]
+
+
+def fit_network(texts: pa.ChunkedArray, labels: np.ndarray) -> TextCnn:
+    """Train the network on labelled texts."""
     if len(np.unique(labels)) < 2:
         raise ValueError("training needs toxic and other documents")
     parts = [Texts.of(words) for words in split_words(texts, ALPHANUMERIC, lower=True)]
@@ -87,57 +97,73 @@ def fit_classifier(texts: pa.Array, labels: np.ndarray) -> Classifier:
     bounds = np.concatenate([[0], *[p.bounds[1:] + end for p, end in zip(parts, ends[:-1], strict=True)]])
     every = Texts(np.concatenate([p.buckets for p in parts]), bounds)
     del parts
-    spare = np.arange(len(labels)) % 4 == 0
-    network = TextCnn().fit(every.pick(np.flatnonzero(~spare)), labels[~spare])
-    held = every.pick(np.flatnonzero(spare))
-    logits, told, of = network.logits(network.tables(), held), labels[spare], language(common_words(), held)
-    thresholds = np.full(len(COMMON_WORDS), best_threshold(logits, told) if told.any() else 0.0)
-    for number in range(len(thresholds)):
-        own = of == number
-        if told[own].sum() >= LEAST_EXAMPLES:
-            thresholds[number] = best_threshold(logits[own], told[own])
-    return Classifier(network, thresholds)
+    return TextCnn().fit(every, labels)
 
 
-def scorer(shared: Broadcast) -> Callable[[pa.Array], pa.Array]:
-    """The function that scores one batch of texts with a broadcast classifier."""
-    model = shared.value
-    tables, common = model.network.tables(), common_words()
+def reader(shared: Broadcast) -> Callable[[pa.Array], pa.Array]:
+    """The function that finds language and output of one batch of texts with a broadcast network."""
+    network = shared.value
+    tables, common = network.tables(), common_words()
 
-    def score(batch: pa.Array) -> pa.Array:
-        blocks: Iterator = split_words(batch, ALPHANUMERIC, lower=True)
-        return pa.array(np.concatenate([np.empty(0), *[model.score(tables, common, Texts.of(w)) for w in blocks]]))
+    def read(batch: pa.Array) -> pa.Array:
+        languages, outputs = [np.empty(0, np.int32)], [np.empty(0)]
+        for words in split_words(batch, ALPHANUMERIC, lower=True):
+            texts = Texts.of(words)
+            languages.append(language(common, texts).astype(np.int32))
+            outputs.append(network.logits(tables, texts).astype(np.float64))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (languages, outputs)], names=["language", "output"])
 
-    return score
+    return read
 
 
-def training_sample(docs: DataFrame, labels: DataFrame) -> pa.Table:
-    """Texts and labels of at most TRAINING_DOCUMENTS labelled documents, those whose ids have the smallest hashes.
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One label, 0 or 1, for each labelled doc_id."""
+    return labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
-    Only ids and labels are sorted; the chosen few are then looked up in `docs`. Of several
-    texts with one id, the first in order is taken.
-    """
-    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = written(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS), "training-labels")
+
+def training_labels(known: DataFrame) -> DataFrame:
+    """At most TRAINING_DOCUMENTS labels, those whose ids have the smallest hashes; a quarter of all ids is never chosen."""
+    free = known.where(F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(4)) != 0)
+    return written(free.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS), "training-labels")
+
+
+def training_sample(docs: DataFrame, chosen: DataFrame) -> pa.Table:
+    """Texts and labels of the chosen documents; of several texts with one id, the first in order is taken."""
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     return texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("text", F.col("toxic").cast("double").alias("toxic")).toArrow()
 
 
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[Callable[[Column], Column], DataFrame, list[float]]:
+    """What finds language and output of a text, those of all documents (doc_id, found), and the thresholds."""
+    known = known_labels(labels)
+    chosen = training_labels(known)
+    sample = training_sample(docs, chosen)
+    shared = docs.sparkSession.sparkContext.broadcast(fit_network(sample["text"], sample["toxic"].to_numpy()))
+    find = partial(per_batch, partial(reader, shared), "struct<language: int, output: double>")
+    scored = written(docs.select("doc_id", find(F.col("text")).alias("found")), "toxicity")
+    return find, scored, language_thresholds(scored, known.join(chosen, "doc_id", "left_anti"))
+
+
+def score(found: Column, thresholds: list[float]) -> Column:
+    """Scores from 0 to 1; from 0.5 on a text counts as toxic."""
+    limits = F.array(*[F.lit(x) for x in thresholds])
+    # Within transform, `found` is computed once for both of its fields.
+    return F.transform(F.array(found), lambda x: 1 / (1 + F.exp(limits[x["language"]] - x["output"])))[0]
+
+
 def toxicity_score(docs: DataFrame, labels: DataFrame, text: Column) -> Column:
     """The score of `text`, learnt from documents (doc_id, text) and labels (doc_id, toxic).
 
     Labels other than 0 and 1 are left out.
     """
-    sample = training_sample(docs, labels)
-    model = fit_classifier(sample["text"], sample["toxic"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return per_batch(partial(scorer, shared), "double", text)
+    find, _, thresholds = fit(docs, labels)
+    return score(find(text), thresholds)
 
 
 def document_toxicity(spark, folder: str) -> DataFrame:
     """Per document: whether it is held out from training, its score and the predicted label."""
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % HELD_OUT_FOLDS == 0
-    scores = toxicity_score(docs, read_table(spark, folder, "labels").where(~held_out), F.col("text"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), scores.alias("score"))
+    _, found, thresholds = fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = found.select("doc_id", held_out.alias("held_out"), score(F.col("found"), thresholds).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

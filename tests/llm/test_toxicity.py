@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from breadthlab.llm.toxicity import toxicity_score
+from breadthlab.llm.toxicity import language_thresholds, toxicity_score
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +37,12 @@ def test_every_text_has_a_score(labelled, odd_documents, odd_rows, no_documents)
 def test_one_label_is_not_enough(labelled):
     with pytest.raises(ValueError, match="toxic"):
         toxicity_score(labelled, labelled.where("toxic = 0"), F.col("text"))
+
+
+def test_each_language_has_a_threshold_from_all_its_documents(spark):
+    """Outputs of toxic and other documents lie elsewhere in the second language, which has few of them."""
+    centres = {(0, 1): 3.0, (0, 0): -1.0, (1, 1): -2.0, (1, 0): -6.0}
+    rows = [(i, (int(i % 100 < 4), centres[int(i % 100 < 4), i % 2] + i % 7 / 10), i % 2) for i in range(3000)]
+    found = spark.createDataFrame(rows, "doc_id int, found struct<language: int, output: double>, toxic int")
+    first, second, *rest = language_thresholds(found.drop("toxic"), found.select("doc_id", "toxic"))
+    assert -0.4 < first < 3 and -5.4 < second < -2 and rest == pytest.approx([first] * 2)
