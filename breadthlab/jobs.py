@@ -31,6 +31,7 @@ from breadthlab.operators.ingest import (
 )
 from breadthlab.operators.trend import DEFAULT_HORIZONS, classify, moving_averages, trend_states
 from breadthlab.plans import breadth as plans
+from breadthlab.plans import hindsight
 from breadthlab.plans.history import coverage
 from breadthlab.sources import dayfiles, store, wide
 from breadthlab.sources.tables import day_file_tables, read_table
@@ -375,6 +376,17 @@ def breadth_as_known_at(spark: SparkSession, folder: str, as_of: dt.date = dt.da
     return plans.report_daily(_panel(spark, folder, known_at, as_of), as_of)
 
 
+def point_in_time_breadth(spark: SparkSession, folder: str, start: dt.date = SPINE_START,
+                          end: dt.date = SPINE_END) -> DataFrame:
+    """Each date's breadth as known on its own evening, for backtests without hindsight."""
+    return hindsight.point_in_time_breadth(*day_file_tables(spark, folder), start, end)
+
+
+def late_copy_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per copy that landed over a week late, the daily breadth rows that it changed."""
+    return hindsight.late_copy_impact(*day_file_tables(spark, folder))
+
+
 def write_report_files(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                        out_path: str | None = None) -> DataFrame:
     """Write both reports as CSV and return the written files read back as text lines."""

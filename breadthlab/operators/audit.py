@@ -39,6 +39,12 @@ def _lag_micros(landed_at: Column, date: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, landed_at.cast("timestamp_ntz"))
 
 
+def delay_days(landed_at: Column | str, date: Column | str) -> Column:
+    """Whole days from the trading date at 00:00 to the landing time."""
+    landed_at, date = (F.col(c) if isinstance(c, str) else c for c in (landed_at, date))
+    return F.floor(_lag_micros(landed_at, date) / MICROS_PER_DAY).cast(LongType())
+
+
 def ingest_audit(spine: DataFrame, panel: DataFrame) -> DataFrame:
     """Per expected weekday: loaded or not, panel rows, running trading-day number.
 
@@ -265,10 +271,9 @@ def still_pending_dates(spine: DataFrame, panel: DataFrame, manifest: DataFrame)
 
 def late_landings(manifest: DataFrame, days: int = 7) -> DataFrame:
     """Counted copies that landed more than ``days`` whole days after their trading date."""
-    copies = counted_copies(manifest)
-    delay = F.floor(_lag_micros(F.col("landed_at"), F.col("date")) / MICROS_PER_DAY)
     return (
-        copies.withColumn("delay_days", delay.cast(LongType()))
+        counted_copies(manifest)
+        .withColumn("delay_days", delay_days("landed_at", "date"))
         .where(F.col("delay_days") > days)
         .select(
             "file_id",

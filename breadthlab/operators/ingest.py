@@ -81,7 +81,15 @@ def staged_rows(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     Keeps ``file_id, line_no, source, segment`` for auditing and the clean store, and
     ``names`` / ``cells`` so that every column of the row can be stored.
     """
-    copies = chosen_copies(manifest, lines).where(
+    return equity_measures(chosen_copies(manifest, lines), lines, manifest)
+
+
+def equity_measures(copies: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """EQ rows of the given copies, measures parsed, repeats kept.
+
+    A copy whose header lacks a needed name gives none.
+    """
+    copies = copies.where(
         F.array_contains("names", SYMBOL)
         & F.array_contains("names", SERIES)
         & F.array_contains("names", CLOSE)

@@ -86,12 +86,15 @@ def counted_copies(manifest: DataFrame) -> DataFrame:
 
     Columns: ``file_id, file_name, source, segment, landed_at, date, priority``.
     """
+    return dated_copies(latest_landings(manifest).drop("superseded"))
+
+
+def dated_copies(copies: DataFrame) -> DataFrame:
+    """Copies with a weekday date in their name, with that ``date`` and the source's ``priority``."""
     return (
-        latest_landings(manifest)
-        .withColumn("date", file_date("file_name"))
+        copies.withColumn("date", file_date("file_name"))
         .where(F.col("date").isNotNull() & is_weekday("date"))
         .withColumn("priority", source_priority("source"))
-        .drop("superseded")
     )
 
 
@@ -124,14 +127,17 @@ def header_names(header: Column) -> Column:
 
 
 def copies_with_layout(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """Counted copies with their trimmed header names and data flag.
+    """Counted copies with their trimmed header names and data flag."""
+    return with_layout(counted_copies(manifest), lines)
+
+
+def with_layout(copies: DataFrame, lines: DataFrame) -> DataFrame:
+    """The copies with their trimmed header names and data flag.
 
     A copy whose lines never landed has no header and no data.
     """
-    prof = copy_profiles(lines)
     return (
-        counted_copies(manifest)
-        .join(prof, "file_id", "left")
+        copies.join(copy_profiles(lines), "file_id", "left")
         .withColumn("has_data", F.coalesce(F.col("has_data"), F.lit(False)))
         .withColumn("names", header_names(F.col("header")))
     )
@@ -177,8 +183,8 @@ def chosen_copies(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return copies.join(chosen, "file_id", "left_semi")
 
 
-def _small_side(copies: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Broadcast the per-copy table when the manifest bounds it below the limit."""
+def small_side(copies: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Broadcast a table with one row per copy when the manifest bounds it below the limit."""
     if manifest.count() <= BROADCAST_MAX_COPIES:
         return F.broadcast(copies)
     return copies
@@ -198,7 +204,7 @@ def bind_lines(lines: DataFrame, copies: DataFrame, manifest: DataFrame) -> Data
     """
     data = lines.where(F.col("line_no") > 0).select("file_id", "line_no", "line")
     return (
-        data.join(_small_side(copies, manifest), "file_id")
+        data.join(small_side(copies, manifest), "file_id")
         .withColumn("cells", F.split(F.col("line"), ",", -1))
     )
 
