@@ -12,12 +12,13 @@ shared folder, which also bounds the lineage an executor loss has to replay.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breadthlab.operators import audit
-from breadthlab.operators.breadth import daily_breadth, filter_report_range, monthly_breadth, report_section
+from breadthlab.operators.breadth import DAILY_SCHEMA, daily_breadth, filter_report_range, monthly_breadth, report_section
 from breadthlab.operators.calendar import pending_dates as missing_from_spine
 from breadthlab.operators.calendar import trading_calendar as calendar_of
 from breadthlab.operators.calendar import weekday_spine
@@ -26,12 +27,11 @@ from breadthlab.operators.ingest import (
     filter_series as filter_series_of,
     ingest_day_files as panel_of,
     normalize_fields as normalize_fields_of,
-    panel_from_rows,
     staged_rows,
 )
 from breadthlab.operators.trend import DEFAULT_HORIZONS, classify, moving_averages, trend_states
 from breadthlab.plans import breadth as plans
-from breadthlab.plans import hindsight
+from breadthlab.plans import evidence, hindsight
 from breadthlab.plans.history import coverage
 from breadthlab.sources import dayfiles, store, wide
 from breadthlab.sources.tables import day_file_tables, read_table
@@ -64,9 +64,9 @@ def _day_files(spark: SparkSession, folder: str, start: dt.date | None = None,
 
 
 def _panel(spark: SparkSession, folder: str, landed_by: dt.datetime | None = None,
-           as_of: dt.date | None = None) -> DataFrame:
-    """The panel, stored once: all of it, or what a report for the year ending ``as_of`` reads."""
-    start = plans.report_bounds(as_of)[0] if as_of else None
+           as_of: dt.date | None = None, start: dt.date | None = None) -> DataFrame:
+    """The panel, stored once: all of it, from ``start``, or what a report for the year ending ``as_of`` reads."""
+    start = plans.report_bounds(as_of)[0] if as_of else start
     m, l = _day_files(spark, folder, start, as_of)
     if landed_by is not None:
         m = m.where(F.col("landed_at") <= _moment(landed_by))
@@ -92,9 +92,8 @@ def latest_landings(spark: SparkSession, folder: str, table_path: str | None = N
     The result is kept as a landing table, into which later calls with the same
     ``table_path`` merge what landed since.
     """
-    m = read_table(spark, folder, "dayfile_manifest")
-    latest = dayfiles.latest_landings(m).withColumn("landed_at", F.col("landed_at").cast("timestamp"))
-    return store.upsert_landings(latest, table_path or store.run_folder(spark, "landings"))
+    manifest = read_table(spark, folder, "dayfile_manifest")
+    return store.merge_landings(manifest, table_path or store.run_folder(spark, "landings"))
 
 
 def scan_day_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,17 +121,18 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_keys_of(*day_file_tables(spark, folder))
 
 
-def _store_days(manifest: DataFrame, lines: DataFrame, path: str) -> None:
-    """Write the clean rows of the copies in ``manifest`` into the store under ``path``."""
-    store.write_clean_days(staged_rows(manifest, lines), dayfiles.counted_copies(manifest).select("date"), path)
+def _store_days(manifest: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Write the clean rows of the copies in ``manifest`` into the store under ``path``; return its panel."""
+    dates = dayfiles.counted_copies(manifest).select("date")
+    return store.write_clean_days(staged_rows(manifest, lines), dates, path, lines.count())
 
 
 def _ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame, path: str,
             start: dt.date = SPINE_START, end: dt.date = SPINE_END) -> DataFrame:
     """Store the clean days and the audit of every weekday from ``start`` to ``end``; return the panel."""
-    _store_days(manifest, lines, path)
-    panel = _some_rows(store.panel_from_store(spark, path))
-    audit.ingest_audit(weekday_spine(spark, start, end), panel).write.mode("overwrite").parquet(f"{path}-audit")
+    panel = _some_rows(_store_days(manifest, lines, path))
+    stored = store.stored_dates(spark, path)
+    audit.ingest_audit(weekday_spine(spark, start, end), stored).write.mode("overwrite").parquet(f"{path}-audit")
     return panel
 
 
@@ -174,18 +174,17 @@ def resume_ingest(spark: SparkSession, folder: str, cutoff: dt.datetime = RESUME
     path = store_path or store.run_folder(spark, "resume-store")
     first = m.where(F.col("landed_at") <= _moment(cutoff))
     _store_days(first, l, path)
-    ingest_pending(spark, m, l, path)
-    return store.panel_from_store(spark, path)
+    return ingest_pending(spark, m, l, path)
 
 
-def ingest_pending(spark: SparkSession, manifest: DataFrame, lines: DataFrame, path: str) -> None:
-    """Add to the store every spine weekday it does not hold yet."""
+def ingest_pending(spark: SparkSession, manifest: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Add to the store every spine weekday it does not hold yet; return its panel."""
     spine = weekday_spine(spark, SPINE_START, SPINE_END)
     pending = missing_from_spine(spine, store.stored_dates(spark, path))
     pending_copies = manifest.withColumn("_d", dayfiles.file_date("file_name")).join(
         F.broadcast(pending.withColumnRenamed("date", "_d")), "_d", "left_semi"
     ).drop("_d")
-    _store_days(pending_copies, dayfiles.lines_of(pending_copies, lines), path)
+    return _store_days(pending_copies, dayfiles.lines_of(pending_copies, lines), path)
 
 
 def panel_as_known_at(spark: SparkSession, folder: str, known_at: dt.datetime = KNOWN_AT) -> DataFrame:
@@ -242,8 +241,8 @@ def full_history_breadth(spark: SparkSession, folder: str) -> DataFrame:
 def breadth_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Breadth of the split feed per file segment and overall, to see which segment drives it."""
     manifest, lines = (read_table(spark, folder, f"splitfile_{name}") for name in ("manifest", "lines"))
-    panel = panel_from_rows(staged_rows(manifest, lines), extra=("segment",))
-    return plans.breadth_by_segment(_some_rows(store.materialize(panel)))
+    panel = store.materialize(panel_of(manifest, lines, extra=("segment",)))
+    return plans.breadth_by_segment(_some_rows(panel))
 
 
 def custom_horizon_breadth(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,20 +262,36 @@ def incremental_breadth_update(spark: SparkSession, folder: str, cutoff: dt.date
 
     Where there is no table yet, it is first built up to ``cutoff``. Then only dates after
     its last one are added, so its rows are never rewritten and a repeated call adds
-    nothing. The windows read no more than the longest window of trading dates before the
-    first new date. Returns the table's rows after ``cutoff``.
+    nothing. Of an existing table's dates, only the files of those are read that the new
+    dates' windows can reach. Returns the table's rows after ``cutoff``.
     """
-    panel = _panel(spark, folder)
     path = table_path or store.run_folder(spark, "daily-breadth")
-    columns = plans.full_history_breadth(panel).schema.simpleString().removeprefix("struct<").removesuffix(">")
-    columns = ", ".join(column.replace(":", " ", 1) for column in columns.split(","))
-    table = store.read_if_present(spark, path, columns)
+    table = store.read_if_present(spark, path, DAILY_SCHEMA)
     if table is None:
+        panel = _panel(spark, folder)
         plans.full_history_breadth(panel.where(F.col("date") <= F.lit(cutoff))).write.parquet(path)
-        table = spark.read.schema(columns).parquet(path)
-    last = table.agg(F.max("date")).first()[0] or cutoff
+        last = spark.read.schema(DAILY_SCHEMA).parquet(path).agg(F.max("date")).first()[0] or cutoff
+    else:
+        last = table.agg(F.max("date")).first()[0] or cutoff
+        panel = _panel_reaching_back(spark, folder, table, last)
     plans.breadth_after(panel, last).write.mode("append").parquet(path)
-    return spark.read.schema(columns).parquet(path).where(F.col("date") > F.lit(cutoff))
+    return spark.read.schema(DAILY_SCHEMA).parquet(path).where(F.col("date") > F.lit(cutoff))
+
+
+def _panel_reaching_back(spark: SparkSession, folder: str, table: DataFrame, last: dt.date) -> DataFrame:
+    """The panel from the first date that the windows after ``last`` can need.
+
+    Every date of the breadth table was a trading date, so as many of them as the longest
+    window holds reach back far enough. If files that landed since have emptied some of these
+    dates, all files are read.
+    """
+    reach = max(w for w, _ in DEFAULT_HORIZONS)
+    start, dates = table.select("date").orderBy(F.desc("date")).limit(reach).agg(F.min("date"), F.count("*")).first()
+    if dates == reach:
+        panel = _panel(spark, folder, start=start)
+        if panel.where(F.col("date") <= F.lit(last)).select("date").distinct().count() >= reach:
+            return panel
+    return _panel(spark, folder)
 
 
 def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,6 +323,27 @@ def eligibility_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.eligibility_counts(_classified(spark, folder))
 
 
+def _panel_with(spark: SparkSession, folder: str, name: str, header: str) -> DataFrame:
+    """The panel, stored once, with the numbers under ``header`` as column ``name``."""
+    return _some_rows(store.materialize(panel_of(*day_file_tables(spark, folder), numbers={name: header})))
+
+
+def compare_horizons(spark: SparkSession, folder: str,
+                     sets: Sequence[plans.Horizons] = evidence.HORIZON_SETS) -> DataFrame:
+    """Which average lengths best tell later winners from losers."""
+    return evidence.compare_horizons(_panel(spark, folder), sets)
+
+
+def price_delivery_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether deliveries and traded value back the price trend."""
+    return evidence.price_delivery_agreement(_panel_with(spark, folder, "turnover", "TURNOVER_LACS"))
+
+
+def previous_close_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes that the next trading date's file contradicts: wrong prices, splits, missing dates."""
+    return evidence.previous_close_breaks(_panel_with(spark, folder, "stated_close", "PREV_CLOSE"))
+
+
 # Reports ------------------------------------------------------------------------------
 
 def breadth_reports(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, out_path: str | None = None,
@@ -520,9 +556,16 @@ def close_matrix_roundtrip(spark: SparkSession, folder: str, out_path: str | Non
 
 # Landing-log audits ------------------------------------------------------------------
 
-def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per spine weekday: loaded, panel rows, running trading-day number."""
-    return audit.ingest_audit(weekday_spine(spark, SPINE_START, SPINE_END), _panel(spark, folder))
+def ingest_audit(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Per spine weekday: loaded, panel rows, running trading-day number.
+
+    With ``store_path``, it tells what that clean store holds, from the store's own record.
+    """
+    if store_path:
+        per_date = store.stored_dates(spark, store_path)
+    else:
+        per_date = _some_rows(panel_of(*day_file_tables(spark, folder)).groupBy("date").agg(F.count("*").alias("n_rows")))
+    return audit.ingest_audit(weekday_spine(spark, SPINE_START, SPINE_END), per_date)
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -327,6 +327,7 @@ FROM lags GROUP BY ALL"""
 def all_statements() -> dict[str, str]:
     """Every statement, keyed by the job it restates."""
     from breadthlab.operators import ingest
+    from breadthlab.plans import evidence
     from breadthlab.sources import dayfiles
 
     return {
@@ -355,6 +356,9 @@ def all_statements() -> dict[str, str]:
         "delivery_zero_days": DELIVERY_ZERO_DAYS_SQL,
         "dropped_dates": DROPPED_DATES_SQL,
         "eligibility_counts": ELIGIBILITY_COUNTS_SQL,
+        "compare_horizons": evidence.COMPARE_HORIZONS_SQL,
+        "price_delivery_agreement": evidence.PRICE_DELIVERY_AGREEMENT_SQL,
+        "previous_close_breaks": evidence.PREVIOUS_CLOSE_BREAKS_SQL,
         "breadth_reports": BREADTH_REPORTS_SQL,
         "monthly_breadth_report": MONTHLY_BREADTH_REPORT_SQL,
         "monthly_breadth_all_history": MONTHLY_BREADTH_ALL_HISTORY_SQL,

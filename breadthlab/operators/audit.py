@@ -45,14 +45,15 @@ def delay_days(landed_at: Column | str, date: Column | str) -> Column:
     return F.floor(_lag_micros(landed_at, date) / MICROS_PER_DAY).cast(LongType())
 
 
-def ingest_audit(spine: DataFrame, panel: DataFrame) -> DataFrame:
+def ingest_audit(spine: DataFrame, per_date: DataFrame) -> DataFrame:
     """Per expected weekday: loaded or not, panel rows, running trading-day number.
 
+    ``per_date`` has the panel's dates and their rows (``date, n_rows``).
+
     The running number is a window over the spine only (one row per weekday).
     """
     from pyspark.sql import Window
 
-    per_date = panel.groupBy("date").agg(F.count(F.lit(1)).alias("n_rows"))
     joined = spine.join(F.broadcast(per_date), "date", "left")
     loaded = F.col("n_rows").isNotNull()
     running = F.sum(loaded.cast("int")).over(

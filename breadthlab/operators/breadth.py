@@ -25,6 +25,7 @@ CLASS_COLUMNS = {"p": ("bullish_p", "bearish_p", "sideways_p", "total_p",
 DAILY_COLUMNS = ("date", *CLASS_COLUMNS["p"], *CLASS_COLUMNS["d"])
 MEASURE_COLUMNS = (*CLASS_COLUMNS["p"], *CLASS_COLUMNS["d"])
 PCT_COLUMNS = tuple(c for c in MEASURE_COLUMNS if "_pct_" in c)
+DAILY_SCHEMA = "date date, " + ", ".join(f"{c} {'double' if c in PCT_COLUMNS else 'bigint'}" for c in MEASURE_COLUMNS)
 
 
 def _percent(n: Column, total: Column) -> Column:
@@ -108,37 +109,26 @@ def monthly_breadth(daily: DataFrame, group_cols: tuple[str, ...] = ()) -> DataF
 
     Means are unweighted means of the unrounded daily values, summed in date order so
     that the result does not depend on partitioning. A month with no daily rows between
-    the first and the last month gets a row of nulls. ``group_cols`` runs the same
-    report independently per group (for example per as-of date). Months are labelled
-    ``MMM-yy`` and ordered by ``month_end``.
+    the first and the last month gets a row of nulls. The daily rows are computed once.
+    ``group_cols`` runs the same report independently per group (for example per as-of
+    date). Months are labelled ``MMM-yy`` and ordered by ``month_end``.
     """
     keys = [*group_cols]
     by_month = daily.withColumn("month_end", F.last_day("date"))
     values = F.struct(F.col("date"), *[F.col(c).cast(DoubleType()).alias(c) for c in MEASURE_COLUMNS])
     means = by_month.groupBy(*keys, "month_end").agg(F.array_sort(F.collect_list(values)).alias("_rows"))
     n = F.size("_rows").cast(DoubleType())
-    means = means.select(
-        *keys,
-        "month_end",
-        *[rint2(F.aggregate("_rows", F.lit(0.0), _adder(c)) / n).alias(c) for c in MEASURE_COLUMNS],
-    )
-    bounds = by_month.groupBy(*keys).agg(
-        F.min("month_end").alias("_first"), F.max("month_end").alias("_last")
+    mean = F.struct(*[rint2(F.aggregate("_rows", F.lit(0.0), _adder(c)) / n).alias(c) for c in MEASURE_COLUMNS])
+    report = means.select(*keys, "month_end", mean.alias("_mean")).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("month_end", "_mean"))).alias("_months"),
+        F.trunc(F.min("month_end"), "month").alias("_first"),
+        F.trunc(F.max("month_end"), "month").alias("_last"),
     )
-    months = bounds.select(
-        *keys,
-        F.explode(
-            F.sequence(F.trunc("_first", "month"), F.trunc("_last", "month"), F.expr("interval 1 month"))
-        ).alias("_start"),
-    ).select(*keys, F.last_day("_start").alias("month_end"))
+    every = F.transform(F.sequence("_first", "_last", F.expr("interval 1 month")), F.last_day)
     return (
-        months.join(means, [*keys, "month_end"], "left")
-        .select(
-            *keys,
-            "month_end",
-            F.date_format("month_end", "MMM-yy").alias("month"),
-            *MEASURE_COLUMNS,
-        )
+        report.select(*keys, "_months", F.explode(every).alias("month_end"))
+        .withColumn("_mean", F.try_element_at("_months", "month_end"))
+        .select(*keys, "month_end", F.date_format("month_end", "MMM-yy").alias("month"), "_mean.*")
     )
 
 

@@ -35,6 +35,10 @@ PANEL_SCHEMA = StructType([
 
 EQUITY_SERIES = "EQ"
 
+# Rows of a panel partition: at most MOST_ROWS; fewer, down to LEAST_ROWS, where that keeps
+# more cores busy.
+LEAST_ROWS, MOST_ROWS = 20_000, 2_000_000
+
 
 def normalize_fields(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Scanned rows with symbol and series trimmed; ``changed`` marks rows trimming altered."""
@@ -109,32 +113,34 @@ def equity_measures(copies: DataFrame, lines: DataFrame, manifest: DataFrame) ->
     )
 
 
-def collapse_repeats(rows: DataFrame, keys: list[str], extra: list[str] = ()) -> DataFrame:
+def collapse_lines(rows: DataFrame, keys: list[str], extra: list[str] = ()) -> DataFrame:
     """One row per ``keys``; repeated lines (same ``file_id, line_no``) count once.
 
-    Two different lines on the same key fail the job when the result is computed:
-    the check is part of the ``date`` column, so no consumer can prune it away.
-    Repeated lines carry the same text, so any of them supplies the values; the
-    aggregate uses only fixed-width buffers and runs as a hash aggregate.
+    ``repeated`` marks keys that stand on several different lines. Repeated lines carry the
+    same text, so any of them supplies the values; the aggregate uses only fixed-width
+    buffers and runs as a hash aggregate.
     """
-    agg = rows.groupBy(*keys).agg(
-        F.min("file_id").alias("_f0"),
-        F.max("file_id").alias("_f1"),
-        F.min("line_no").alias("_l0"),
-        F.max("line_no").alias("_l1"),
+    return rows.groupBy(*keys).agg(
         F.min("close_price").alias("close_price"),
         F.min("deliv_per").alias("deliv_per"),
         *[F.first(c).alias(c) for c in extra],
+        ((F.min("file_id") != F.max("file_id")) | (F.min("line_no") != F.max("line_no"))).alias("repeated"),
     )
-    repeated = (F.col("_f0") != F.col("_f1")) | (F.col("_l0") != F.col("_l1"))
+
+
+def collapse_repeats(rows: DataFrame, keys: list[str], extra: list[str] = ()) -> DataFrame:
+    """:func:`collapse_lines` where a key on two different lines fails the job.
+
+    The check is part of the ``date`` column, so no consumer can prune it away.
+    """
     message = F.concat(
         F.lit("repeated (date, symbol) in the day files: "),
         F.col("date").cast("string"),
         F.lit(" "),
         F.col("symbol"),
     )
-    checked_date = F.when(repeated, F.raise_error(message).cast(DateType())).otherwise(F.col("date"))
-    return agg.select(
+    checked_date = F.when(F.col("repeated"), F.raise_error(message).cast(DateType())).otherwise(F.col("date"))
+    return collapse_lines(rows, keys, extra).select(
         *[checked_date.alias("date") if k == "date" else F.col(k) for k in keys],
         "close_price",
         "deliv_per",
@@ -142,21 +148,33 @@ def collapse_repeats(rows: DataFrame, keys: list[str], extra: list[str] = ()) ->
     )
 
 
-def panel_from_rows(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Panel from staged EQ rows, shuffled once by symbol; ``extra`` names further columns to keep.
+def panel_partitions(rows: int, cores: int) -> int:
+    """How many partitions a panel of about this many rows needs, whatever the session's setting."""
+    return max(1, -(-rows // MOST_ROWS), min(cores, -(-rows // LEAST_ROWS)))
+
+
+def by_symbol(rows: DataFrame, size: int) -> DataFrame:
+    """The rows shuffled by symbol into partitions that fit about ``size`` rows.
 
-    The shuffle by symbol also serves the per-symbol moving-average windows downstream,
-    so the panel and its windows share one exchange. A symbol holds at most one row
-    per trading date, so no symbol group outgrows the calendar.
+    The shuffle also serves the per-symbol moving-average windows downstream. A symbol holds
+    at most one row per trading date, so no symbol group outgrows the calendar.
     """
-    return collapse_repeats(rows.repartition("symbol"), ["symbol", "date"], extra).select(
-        "date", "symbol", "close_price", "deliv_per", *extra
-    )
+    return rows.repartition(panel_partitions(size, rows.sparkSession.sparkContext.defaultParallelism), "symbol")
+
 
+def ingest_day_files(manifest: DataFrame, lines: DataFrame, extra: tuple[str, ...] = (),
+                     numbers: dict[str, str] | None = None) -> DataFrame:
+    """The long panel of closing price and delivery percentage per trading date and symbol.
 
-def ingest_day_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """The long panel of closing price and delivery percentage per trading date and symbol."""
-    return panel_from_rows(staged_rows(manifest, lines))
+    EQ rows are shuffled once, by symbol; Parquet counts the lines without reading them.
+    ``extra`` names further columns of the staged rows to keep, and ``numbers`` gives new
+    columns with the header name of the cells to read them from, by the rules for measures.
+    """
+    numbers = numbers or {}
+    staged = staged_rows(manifest, lines).withColumns({name: parse_measure(cell(header)) for name, header in numbers.items()})
+    extra = (*extra, *numbers)
+    rows = collapse_repeats(by_symbol(staged, lines.count()), ["symbol", "date"], extra)
+    return rows.select("date", "symbol", "close_price", "deliv_per", *extra)
 
 
 def duplicate_keys(manifest: DataFrame, lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breadthlab.operators.ingest import equity_measures
+from breadthlab.operators.ingest import by_symbol, collapse_lines, equity_measures
 
 
 def chosen_by_view(known: DataFrame, view: Sequence[str]) -> DataFrame:
@@ -53,15 +53,8 @@ def rows_by_copy(copies: DataFrame, lines: DataFrame, manifest: DataFrame) -> Da
 
     ``repeated`` marks a symbol that stands on several lines of the copy.
     """
-    rows = equity_measures(copies, lines, manifest).select(
-        "symbol", "date", "segment", "file_id", "line_no", "close_price", "deliv_per"
-    )
-    rows = rows.repartition("symbol").groupBy("symbol", "date", "segment", "file_id")
-    return rows.agg(
-        F.min("close_price").alias("close_price"),
-        F.min("deliv_per").alias("deliv_per"),
-        (F.min("line_no") < F.max("line_no")).alias("repeated"),
-    )
+    rows = by_symbol(equity_measures(copies, lines, manifest), lines.count())
+    return collapse_lines(rows, ["symbol", "date", "segment", "file_id"])
 
 
 def loaded_copies(supplied: DataFrame, rows: DataFrame, view: Sequence[str]) -> DataFrame:

@@ -1,10 +1,11 @@
 """Durable outputs: the clean day store, report files and the run folders they live in.
 
-The clean store keeps every ingested day's EQ rows with all their columns,
-partitioned by trading date, so that later runs ingest only dates it does not hold
-and read stored dates back with partition pruning. Writes overwrite only the date
-partitions present in the batch (dynamic partition overwrite), so re-running a day
-replaces it and leaves every other day alone.
+The clean store keeps every ingested day's EQ rows with all their columns, partitioned
+by run and trading date, so that later runs ingest only dates it does not hold and read
+stored dates back with partition pruning. A run writes its rows into a folder of its own
+and then records which dates it looked at, with their row counts. Readers take each date
+from the last run on record, so a run that stops halfway changes nothing, and the audits
+read the record alone.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breadthlab.operators.ingest import collapse_repeats
 from breadthlab.operators.breadth import DAILY_COLUMNS, MEASURE_COLUMNS
+from breadthlab.operators.ingest import by_symbol, collapse_repeats
+from breadthlab.sources.dayfiles import latest_landings
 
 CLEAN_SCHEMA = (
     "symbol string, close_price decimal(18,4), deliv_per decimal(18,4), file_id bigint, line_no int, source string,"
-    " segment int, fields array<struct<name: string, value: string>>, run bigint, date date"
+    " segment int, fields array<struct<name: string, value: string>>, load string, date date"
 )
-RUN_SCHEMA = "date date, run bigint"
+DAY_SCHEMA = "date date, run bigint, load string, n_rows bigint"
+COPY_SCHEMA = "file_id bigint, file_name string, source string, segment int, landed_at timestamp"
 LANDING_SCHEMA = "file_name string, source string, segment int, file_id bigint, landed_at timestamp, superseded bigint"
+PANEL_COLUMNS = ("date", "symbol", "close_price", "deliv_per")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -99,65 +103,74 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
         raise
 
 
-def current_runs(spark: SparkSession, path: str) -> DataFrame | None:
-    """Per date that any run looked at, the last run that did (``date, run``)."""
-    runs = read_if_present(spark, f"{path}/_runs", RUN_SCHEMA)
-    return None if runs is None else runs.groupBy("date").agg(F.max("run").alias("run"))
+def stored_days(spark: SparkSession, path: str) -> DataFrame | None:
+    """Per date that any run looked at, the last run that did (``date, run, load, n_rows``).
 
+    ``load`` names the folder with the run's rows.
+    """
+    days = read_if_present(spark, f"{path}/days", DAY_SCHEMA)
+    if days is None:
+        return None
+    return days.groupBy("date").agg(F.max(F.struct("run", "load", "n_rows")).alias("last")).select("date", "last.*")
+
+
+def write_clean_days(staged: DataFrame, dates: DataFrame, path: str, size: int) -> DataFrame:
+    """Write the rows of one run into the store under ``path`` and return the panel it holds now.
 
-def write_clean_days(staged: DataFrame, dates: DataFrame, path: str) -> None:
-    """Write the rows of one run into the store under ``path``, replacing its dates.
+    ``size`` is about how many rows there are, to choose the number of partitions.
 
-    ``dates`` lists every date the run looked at, also those that gave no rows: they are
-    recorded after the rows, and readers take a date's rows from its last run only. A date
-    whose newest copy is empty thus loses the rows of earlier runs.
+    ``dates`` lists every date the run looked at, also those that gave no rows: a date whose
+    newest copy is empty loses the rows of earlier runs. The rows that were written are read
+    back once, as the panel, which is stored, partitioned by symbol.
     """
-    spark = staged.sparkSession
-    earlier = current_runs(spark, path)
+    spark, load = staged.sparkSession, uuid.uuid4().hex
+    earlier = stored_days(spark, path)
     run = 1 + ((earlier.agg(F.max("run")).first()[0] or 0) if earlier is not None else 0)
-    (
-        store_rows(staged)
-        .withColumn("run", F.lit(run).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
+    store_rows(staged).write.partitionBy("date").parquet(f"{path}/rows/load={load}")
+    fresh = spark.read.schema(CLEAN_SCHEMA.replace(" load string,", "")).parquet(f"{path}/rows/load={load}")
+    fresh = materialize(by_symbol(fresh.select(*PANEL_COLUMNS), size))
+    counts = fresh.groupBy("date").agg(F.count("*").alias("n_rows"))
+    days = dates.select("date").distinct().join(counts, "date", "left").select(
+        "date", F.lit(run).cast("bigint").alias("run"), F.lit(load).alias("load"), F.coalesce("n_rows", F.lit(0)).alias("n_rows")
     )
-    dates.select("date", F.lit(run).cast("bigint").alias("run")).distinct().write.mode("append").parquet(f"{path}/_runs")
+    days.coalesce(1).write.mode("append").parquet(f"{path}/days")
+    return fresh if run == 1 else panel_from_store(spark, path)
 
 
 def read_clean_days(spark: SparkSession, path: str) -> DataFrame:
     """The clean store with every column."""
-    rows = spark.read.schema(CLEAN_SCHEMA).parquet(path)
-    return rows.join(F.broadcast(current_runs(spark, path)), ["date", "run"]).drop("run")
+    rows = spark.read.schema(CLEAN_SCHEMA).parquet(f"{path}/rows")
+    return rows.join(F.broadcast(stored_days(spark, path).select("date", "load")), ["date", "load"]).drop("load")
 
 
 def panel_from_store(spark: SparkSession, path: str) -> DataFrame:
-    """The panel columns of the clean store."""
-    return read_clean_days(spark, path).select("date", "symbol", "close_price", "deliv_per")
+    """The panel that the clean store holds, stored once, partitioned by symbol."""
+    size = stored_days(spark, path).agg(F.sum("n_rows")).first()[0] or 0
+    return materialize(by_symbol(read_clean_days(spark, path).select(*PANEL_COLUMNS), size))
 
 
 def stored_dates(spark: SparkSession, path: str) -> DataFrame:
-    """Dates for which the clean store holds rows."""
-    return read_clean_days(spark, path).select("date").distinct()
+    """Dates for which the clean store holds rows, with their number (``date, n_rows``)."""
+    return stored_days(spark, path).where("n_rows > 0").select("date", "n_rows")
 
 
-def upsert_landings(latest: DataFrame, path: str) -> DataFrame:
-    """Merge the latest landings into the landing table at ``path`` and return the table.
+def merge_landings(manifest: DataFrame, path: str) -> DataFrame:
+    """Merge landed copies into the landing table under ``path`` and return the table.
 
-    A later copy replaces the stored one of its file name, source and segment. The table is
-    written as a new version beside the old ones, so readers never see half of it.
+    A later copy replaces the stored one of its file name, source and segment. Every merged
+    copy is kept on record, so a copy that is passed in again isn't counted twice. The table
+    is written as a new version beside the old ones, so readers never see half of it.
     """
-    spark, keys = latest.sparkSession, ["file_name", "source", "segment"]
-    stored, version = read_if_present(spark, path, LANDING_SCHEMA + ", version int"), 0
-    if stored is not None:
-        version = stored.agg(F.max("version")).first()[0] or 0
-        both = latest.unionByName(stored.where(F.col("version") == version).drop("version"))
-        newest = F.max_by(F.struct("file_id", "landed_at"), F.struct("landed_at", "file_id"))
-        both = both.groupBy(*keys).agg(newest.alias("newest"), F.max("superseded").alias("superseded"))
-        latest = both.select(*keys, "newest.*", "superseded")
-    target = f"{path}/version={version + 1}"
-    latest.write.parquet(target)
+    spark = manifest.sparkSession
+    copies = manifest.select("file_id", "file_name", "source", "segment", F.col("landed_at").cast("timestamp"))
+    merged = read_if_present(spark, f"{path}/copies", COPY_SCHEMA)
+    if merged is not None:
+        copies = copies.join(merged, "file_id", "left_anti")
+    copies.write.mode("append").parquet(f"{path}/copies")
+    table = read_if_present(spark, f"{path}/latest", LANDING_SCHEMA + ", version int")
+    version = 1 + ((table.agg(F.max("version")).first()[0] or 0) if table is not None else 0)
+    target = f"{path}/latest/version={version}"
+    latest_landings(spark.read.schema(COPY_SCHEMA).parquet(f"{path}/copies")).write.mode("append").parquet(target)
     return spark.read.schema(LANDING_SCHEMA).parquet(target)
 
 

@@ -142,3 +142,67 @@ def test_reports_leave_their_files(spark, long_history, tmp_path):
     assert months.columns[0] == "date" and [r.date for r in months.collect()][-1] == f"{days[-1]:%b-%y}"
     audit = spark.read.parquet(f"{tmp_path}/reports/clean-store-audit")
     assert audit.where("loaded").count() == 260
+
+
+def test_landings_count_the_same_in_parts_and_all_at_once(spark, land, tmp_path):
+    copies = [(i, MONDAY if i % 2 else TUESDAY, "primary", at(5 + i % 3), []) for i in range(7)]
+    everything, table = land("all", copies), f"{tmp_path}/landings"
+    for n, part in enumerate([copies[:3], copies[2:6], [copies[6], copies[0]]]):
+        found = jobs.latest_landings(spark, land(f"part{n}", part), table).collect()
+    assert sorted(found) == sorted(jobs.latest_landings(spark, everything).collect())
+    assert {r.file_name: r.superseded for r in found} == {MONDAY: 2, TUESDAY: 3}
+
+
+def test_a_run_that_stops_halfway_hides_no_days(spark, land, tmp_path, monkeypatch):
+    kept = f"{tmp_path}/store"
+    before = panel(jobs.ingest_day_files(spark, land("first", FIRST), kept))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    later = land("later", [*FIRST, (3, TUESDAY, "primary", at(6), ["A, EQ, 12, 41", "B, EQ, 7, 1"])])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, "by_symbol", stop)
+        jobs.ingest_day_files(spark, later, kept)
+    assert panel(store.panel_from_store(spark, kept)) == before
+    assert len(panel(jobs.ingest_day_files(spark, later, kept))) == 4
+
+
+def test_the_audit_of_a_store_reads_its_record_only(spark, land, tmp_path):
+    folder, kept = land("first", FIRST), f"{tmp_path}/store"
+    jobs.ingest_day_files(spark, folder, kept)
+    audited = jobs.ingest_audit(spark, folder, kept)
+    assert not [name for name in audited.inputFiles() if "/rows/" in name]
+    assert sorted(audited.collect()) == sorted(jobs.ingest_audit(spark, folder).collect())
+    assert [(str(r.date), r.n_rows, r.trading_day) for r in audited.where("loaded").orderBy("date").collect()] == [
+        ("2021-01-04", 2, 1), ("2021-01-05", 1, 2)
+    ]
+
+
+def test_new_dates_are_added_without_reading_old_files(spark, land, tmp_path):
+    """Files too old for any window repeat a symbol here, which would fail the job if they were read."""
+
+    def files(first_rows: list[str]) -> list[tuple]:
+        return [
+            (i, f"sec_bhavdata_full_{day:%d%m%Y}.csv", "primary", dt.datetime.combine(day, dt.time(20)),
+             first_rows if i < 100 else [f"A, EQ, {i + 1}, 5", "B, EQ, 3.1, 5"])
+            for i, day in enumerate(days)
+        ]
+
+    days, table = weekdays(380), f"{tmp_path}/breadth"
+    whole = land("whole", files(["A, EQ, 1, 5", "B, EQ, 3.1, 5"]))
+    jobs.full_history_breadth(spark, whole).where(F.col("date") <= F.lit(days[374])).write.parquet(table)
+    found = jobs.incremental_breadth_update(spark, land("broken", files(["A, EQ, 1, 5", "A, EQ, 2, 5"])), days[374], table)
+    expected = jobs.full_history_breadth(spark, whole).where(F.col("date") > F.lit(days[374]))
+    assert sorted(found.collect()) == sorted(expected.collect()) and expected.count() == 5
+
+
+def test_dates_emptied_since_make_the_update_read_everything(spark, long_history, tmp_path):
+    """The table lists dates that no file has any more."""
+    folder, days = long_history
+    history = jobs.full_history_breadth(spark, folder)
+    gone = [(day - dt.timedelta(days=400), *[0] * 4, *[0.0] * 3, *[0] * 4, *[0.0] * 3) for day in days[:130]]
+    old = history.where(F.col("date") <= F.lit(days[254])).unionByName(spark.createDataFrame(gone, history.schema))
+    old.write.parquet(f"{tmp_path}/breadth")
+    found = jobs.incremental_breadth_update(spark, folder, days[254], f"{tmp_path}/breadth").collect()
+    assert sorted(found) == sorted(history.where(F.col("date") > F.lit(days[254])).collect())
