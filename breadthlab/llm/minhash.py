@@ -167,10 +167,23 @@ def plausible(one: pa.Array, other: pa.Array, bounds: list[int]) -> pa.Array:
     return pa.array(kept)
 
 
-def plausible_pairs(members: pa.Table, bounds: list[int]) -> pa.Table:
-    """Pairs a and b of nodes in different groups and, if there are two, in different blocks of a bucket.
-
-    A pair that shares several bands is returned for the first of them only.
+def alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets of shingle hashes have at least `percent` percent in common, exactly."""
+    if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
+        return False
+    both = np.concatenate([one, other])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return common > 0 and 100 * common >= percent * (len(both) - common)
+
+
+def joining_links(members: pa.Table, bounds: list[int], percent: int) -> pa.Table:
+    """Links a and b between nodes of a bucket, one for each two groups that they join.
+
+    Pairs lie in different groups and, if the members come from two blocks, in different
+    blocks. Those with plausible signatures are compared on their full shingle sets, unless
+    links found before have joined their groups. A pair that shares several bands is compared
+    for the first of them only.
     """
     node, root, block = (members[c].to_numpy() for c in ("node", "root", "block"))
     i, j = np.triu_indices(len(node), 1)
@@ -183,16 +196,28 @@ def plausible_pairs(members: pa.Table, bounds: list[int]) -> pa.Table:
     bands = matrix(members["bands"].combine_chunks(), np.int64, BANDS)
     first = (bands[i] == bands[j]).argmax(axis=1)
     here = bands[i, first] == members["bucket"][0].as_py()
-    i, j = node[i[here]], node[j[here]]
-    return pa.table({"a": np.minimum(i, j), "b": np.maximum(i, j)})
+    group, sets, links = {}, members["shingles"], []
+
+    def find(x: int) -> int:
+        while (above := group.get(x, x)) != x:
+            group[x] = group.get(above, above)
+            x = above
+        return x
+
+    for a, b in zip(i[here].tolist(), j[here].tolist(), strict=True):
+        one, other = find(int(root[a])), find(int(root[b]))
+        if one != other and alike(*(np.frombuffer(sets[x].as_buffer(), np.uint64) for x in (a, b)), percent):
+            group[one] = other
+            links.append((int(node[a]), int(node[b])))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def packed_shingles(texts: pa.Array) -> pa.Array:
+    """Each text's sorted set of shingle hashes, as bytes."""
+    return pa.array([found.tobytes() for found in shingle_sets(texts)], pa.binary())
 
 
 def similar(one: pa.Array, other: pa.Array, percent: int) -> pa.Array:
-    """Which pairs of texts share at least `percent` percent of their shingles, exactly."""
-    found = []
-    for a, b in zip(shingle_sets(one), shingle_sets(other), strict=True):
-        both = np.concatenate([a, b])
-        both.sort()
-        common = int((both[1:] == both[:-1]).sum())
-        found.append(common > 0 and 100 * common >= percent * (len(both) - common))
-    return pa.array(found, pa.bool_())
+    """Which pairs of shingle sets have at least `percent` percent in common, exactly."""
+    pairs = zip(one, other, strict=True)
+    return pa.array([alike(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent) for pair in pairs], pa.bool_())

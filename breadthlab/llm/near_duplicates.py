@@ -11,7 +11,9 @@ Texts with equal shingle sets count as one node, so exact copies are never compa
 every node is compared with the smallest node of each of its buckets (a bucket holds the
 nodes with one band key). This joins most of a large group of near copies, in proportion to
 its size. Only buckets that still hold several groups are then compared in full, in blocks of
-bounded size and on signatures alone, leaving out the pairs within a group.
+bounded size, leaving out the pairs within a group. A block returns one link for each two
+groups that it joins, not all its similar pairs. The bands take turns, and groups are merged
+after each turn, so later ones skip what is joined.
 
 Defined results: null and empty texts, and those of white space only, are linked with
 nothing; texts under five words are one shingle; repeated rows belong to one group; a
@@ -27,14 +29,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breadthlab.llm.components import connected_components
-from breadthlab.llm.frames import per_batch, written
-from breadthlab.llm.minhash import FINGERPRINT_TYPE, fingerprint, least_matches, plausible, plausible_pairs, similar
+from breadthlab.llm.frames import free_name, per_batch, written
+from breadthlab.llm.minhash import (
+    BANDS,
+    FINGERPRINT_TYPE,
+    fingerprint,
+    joining_links,
+    least_matches,
+    packed_shingles,
+    plausible,
+    similar,
+)
 from breadthlab.sources.tables import read_table
 
 SIMILAR_PERCENT = 85
 #: The share of pairs at the limit that the signature test may lose, no more than the bands do.
 MISS_PROBABILITY = 3e-5
-BLOCK_NODES = 500
+#: What a block of a bucket holds at most, but for single texts that are larger.
+BLOCK_NODES, BLOCK_SHINGLES = 500, 1 << 20
+#: The bands whose buckets are compared in one turn.
+TURNS = ((0, 2), (2, 8), (8, BANDS))
 
 
 def document_key() -> Column:
@@ -50,8 +64,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def shared_buckets(prints: DataFrame) -> DataFrame:
-    """The members (node) of every bucket with at least two different shingle sets, and its smallest (pivot)."""
-    rows = prints.select(F.col("digest").alias("node"), F.explode("bands").alias("bucket"))
+    """The members (node) of every bucket with at least two different shingle sets, its band and smallest node (pivot)."""
+    rows = prints.select(F.col("digest").alias("node"), "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     ends = rows.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     several = ends.where("pivot < last").select("bucket", "pivot")
     return written(rows.join(several, "bucket").distinct(), "buckets")
@@ -66,9 +80,16 @@ def open_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
     members = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     pivots = members.where("node = pivot").select("bucket", F.col("root").alias("pivot_root"))
     members = members.join(pivots, "bucket").withColumn("joined", F.col("root") == F.col("pivot_root"))
-    sizes = members.groupBy("bucket").agg(F.count_if("joined").alias("joined_size"), F.count_if(~F.col("joined")).alias("size"))
-    members = members.join(sizes.where("size > 0 and size + joined_size > 2"), "bucket")
-    blocks, joined_blocks = F.ceil(F.col("size") / BLOCK_NODES), F.ceil(F.col("joined_size") / BLOCK_NODES)
+
+    def blocks_of(part: Column) -> Column:
+        shingles = F.coalesce(F.sum(F.when(part, F.col("n_shingles"))), F.lit(0))
+        return F.greatest(F.ceil(F.count_if(part) / BLOCK_NODES), F.ceil(shingles / BLOCK_SHINGLES))
+
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), blocks_of(~F.col("joined")).alias("blocks"), blocks_of(F.col("joined")).alias("joined_blocks")
+    )
+    members = members.join(sizes.where("blocks > 0 and size > 2"), "bucket")
+    blocks, joined_blocks = F.col("blocks"), F.col("joined_blocks")
     dealt = F.xxhash64("node")
     block = F.when(F.col("joined"), blocks + F.pmod(dealt, joined_blocks)).otherwise(F.pmod(dealt, blocks))
     others = F.when(F.col("joined"), blocks).otherwise(blocks + joined_blocks)
@@ -90,26 +111,25 @@ def similar_groups(docs: DataFrame, prints: DataFrame, percent: int = SIMILAR_PE
     nodes = prints.where("digest is not null").groupBy(F.col("digest").alias("node"))
     nodes = nodes.agg(F.min("key").alias("key"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     nodes = written(nodes.join(members.select("node").distinct(), "node", "left_semi"), "nodes")
-    texts = docs.select(document_key().alias("key"), "text").join(nodes.select("key", "node"), "key")
-    texts = written(texts.select("node", "text"), "texts")
+    texts = docs.select(document_key().alias("key"), "text").join(nodes, "key").dropDuplicates(["key"])
+    shingles = per_batch(lambda: packed_shingles, "binary", "text").alias("shingles")
+    nodes = written(texts.select("node", "signature", "bands", shingles), "shingles")
     bounds = least_matches(percent / 100, MISS_PROBABILITY)
 
-    def links(pairs: DataFrame) -> DataFrame:
-        sure = per_batch(lambda: partial(similar, percent=percent), "boolean", F.col("one"), F.col("other"))
-        return with_both(pairs, texts, "text").where(sure).select("a", "b")
-
     def compare(members: pa.Table) -> pa.Table:
-        return plausible_pairs(members, bounds)
+        return joining_links(members, bounds, percent)
 
     maybe = per_batch(lambda: partial(plausible, bounds=bounds), "boolean", F.col("one"), F.col("other"))
+    sure = per_batch(lambda: partial(similar, percent=percent), "boolean", F.col("one"), F.col("other"))
     stars = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     stars = written(with_both(stars, nodes, "signature").where(maybe).select("a", "b"), "candidates")
-    groups = connected_components(links(stars))
-
-    blocks = open_blocks(members, groups).join(nodes.drop("key"), "node")
-    rest = blocks.groupBy("bucket", "x", "y").applyInArrow(compare, "a bigint, b bigint")
-    known = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    return connected_components(known.union(links(written(rest, "candidates"))))
+    groups = connected_components(with_both(stars, nodes, "shingles").where(sure).select("a", "b"))
+    for first, last in TURNS:
+        turn = members.where((F.col("band") >= first) & (F.col("band") < last))
+        blocks = open_blocks(turn, groups).join(nodes, "node")
+        links = blocks.groupBy("bucket", "x", "y").applyInArrow(compare, "a bigint, b bigint")
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+    return groups
 
 
 def grouped(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -138,9 +158,10 @@ def keep_one_of_each(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFra
 
     Documents without words all stay; of repeated rows one stays.
     """
-    kept = grouped(docs, percent).where("key = component_key").select(F.col("key").alias("document_key")).distinct()
-    once = docs.withColumn("document_key", document_key()).dropDuplicates(["document_key"])
-    return once.join(kept, "document_key", "left_semi").drop("document_key")
+    key = free_name(docs, "document_key")
+    kept = grouped(docs, percent).where("key = component_key").select(F.col("key").alias(key)).distinct()
+    once = docs.withColumn(key, document_key()).dropDuplicates([key])
+    return once.join(kept, key, "left_semi").drop(key)
 
 
 def near_duplicate_groups(spark, folder: str) -> DataFrame:

@@ -7,8 +7,9 @@ import itertools
 import numpy as np
 import pyarrow as pa
 
-from breadthlab.llm.minhash import BANDS, HASHES, ROWS, fingerprint, least_matches, matrix, similar
-from breadthlab.llm.near_duplicates import MISS_PROBABILITY, grouped, keep_one_of_each
+from breadthlab.llm.minhash import BANDS, HASHES, ROWS, fingerprint, joining_links, least_matches, matrix, packed_shingles, similar
+from breadthlab.llm import near_duplicates
+from breadthlab.llm.near_duplicates import MISS_PROBABILITY, grouped, keep_one_of_each, near_duplicate_groups
 
 
 def shingle_set(text: str | None) -> frozenset:
@@ -60,7 +61,8 @@ def test_signatures_agree_as_often_as_shingles(make_sentence):
     found = matrix(fingerprint(texts).field("signature"), np.uint8, HASHES)
     a, b = shingle_set(texts[0].as_py()), shingle_set(texts[1].as_py())
     assert abs((found[0] == found[1]).mean() - len(a & b) / len(a | b)) < 0.06
-    assert similar(texts[:1], texts[1:], 90).to_pylist() == [len(a & b) >= 0.9 * len(a | b)]
+    sets = packed_shingles(texts)
+    assert similar(sets[:1], sets[1:], 90).to_pylist() == [len(a & b) >= 0.9 * len(a | b)]
 
 
 def test_bounds_seldom_reject_pairs_at_the_limit():
@@ -73,3 +75,40 @@ def test_all_batches_together_lose_no_more_than_the_bands():
     matches = np.cumsum(np.random.default_rng(2).binomial(32, 0.85, (1_000_000, HASHES // 32)), axis=1)
     lost = (matches < least_matches(0.85, MISS_PROBABILITY)).any(axis=1).mean()
     assert lost <= (1 - 0.85**ROWS) ** BANDS
+
+
+def test_a_bucket_returns_no_more_links_than_it_joins_groups(make_sentence):
+    base = make_sentence(7, 300)
+    texts = pa.array([changed(base, [5 * i]) for i in range(40)] + [make_sentence(i, 300) for i in range(40)])
+    prints = fingerprint(texts)
+    bands = prints.field("bands").to_pylist()
+    bucket = max({band[0] for band in bands}, key=lambda key: sum(key == band[0] for band in bands))
+    rows = [i for i, band in enumerate(bands) if band[0] == bucket]
+    members = pa.table({
+        "node": rows, "root": rows, "block": [0] * len(rows), "bucket": [bucket] * len(rows),
+        "bands": prints.field("bands").take(rows), "signature": prints.field("signature").take(rows), "shingles": packed_shingles(texts).take(rows),
+    })
+    assert len(rows) > 10 and len(joining_links(members, least_matches(0.85, MISS_PROBABILITY), 85)) == len(rows) - 1
+
+
+def test_small_blocks_give_the_same_groups(make_documents, make_sentence, monkeypatch):
+    """Copies that differ from each other by up to twice the limit: a chain that only links between blocks complete."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 900)
+    made = np.random.default_rng(4)
+    base = make_sentence(98, 150)
+    rows = [(i, changed(base, made.choice(150, made.integers(0, 4), replace=False).tolist()), "en", "s", *[None] * 5) for i in range(60)]
+    assert {r.doc_id: r.component_id for r in grouped(make_documents(rows)).collect()} == groups_by_all_pairs(rows)
+
+
+def test_a_column_named_like_the_key_stays(make_documents, odd_rows):
+    docs = make_documents(odd_rows).withColumnRenamed("key", "document_key")
+    assert {row.document_key for row in keep_one_of_each(docs).collect()} == {"k"}
+
+
+def test_stored_documents_by_the_registered_columns(spark, make_documents, odd_rows, tmp_path):
+    rows = [row for row in odd_rows if row[0] is not None]
+    make_documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = groups_by_all_pairs(rows)
+    found = near_duplicate_groups(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == sorted((row[0], len(shingle_set(row[1])), expected[row[0]], expected[row[0]] == row[0]) for row in rows)
