@@ -21,6 +21,8 @@ LEAST_TEXTS = 8
 WIDTHS = (1, 2, 3)
 OFFSETS = [(width, place) for width in WIDTHS for place in range(width)]
 EPOCHS, BATCH, RATE = 4, 64, 0.05
+#: Small samples are read more often, until this many batches were seen.
+LEAST_BATCHES = 375
 
 
 @dataclass
@@ -94,7 +96,7 @@ class TextCnn:
         texts = Texts(np.where(rare[texts.buckets], np.uint16(0), texts.buckets), texts.bounds)
         share = min(max(labels.mean(), 1e-3), 1 - 1e-3)
         weights = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share))
-        for _ in range(EPOCHS):
+        for _ in range(max(EPOCHS, -(-LEAST_BATCHES * BATCH // len(labels)))):
             order = random.permutation(len(labels))
             for start in range(0, len(order), BATCH):
                 rows = order[start : start + BATCH]

@@ -1,9 +1,9 @@
 """Score documents for toxicity with a convolutional text classifier.
 
 The classifier reads whole texts, in lower case, as hashed words. It is trained on at most
-TRAINING_DOCUMENTS labelled documents, those whose ids have the smallest hashes. All other
-labelled documents set a threshold for each language, told by its most common short words;
-the score is shifted so that every language's threshold lies at 0.5.
+TRAINING_DOCUMENTS labelled documents, those whose ids have the smallest hashes. All labelled
+documents set a threshold for each language, told by its most common short words; the score
+is shifted so that every language's threshold lies at 0.5.
 
 Defined results: null and empty texts get the score of a text without words; repeated rows
 get equal scores; without labelled documents of both kinds, fitting is an error; no
@@ -73,7 +73,8 @@ def language_thresholds(scored: DataFrame, labels: DataFrame) -> list[float]:
     `scored` has doc_id and found (language, output); `labels` has doc_id and toxic. All their
     documents are counted, by language, step of the output and label. Each language's counts
     are joined by the common ones, scaled to PRIOR_EXAMPLES toxic documents, so a language
-    with few examples stays near the common threshold.
+    with few examples stays near the common threshold. With few examples in all, thresholds
+    stay near 0, the network's own limit, which weighs as much as PRIOR_EXAMPLES of them.
     """
     step = F.floor((F.col("found.output") + FARTHEST) * STEPS)
     step = F.greatest(F.lit(0), F.least(F.lit(2 * FARTHEST * STEPS - 1), step)).cast("int")
@@ -85,7 +86,8 @@ def language_thresholds(scored: DataFrame, labels: DataFrame) -> list[float]:
     common = counts.sum(axis=0)
     if not common[:, 1].any():
         return [0.0] * len(counts)
-    return [best_threshold(own + common * PRIOR_EXAMPLES / common[:, 1].sum()) for own in counts]
+    toxic = common[:, 1].sum()
+    return [best_threshold(own + common * PRIOR_EXAMPLES / toxic) * toxic / (toxic + PRIOR_EXAMPLES) for own in counts]
 
 
 def fit_network(texts: pa.ChunkedArray, labels: np.ndarray) -> TextCnn:
@@ -122,9 +124,8 @@ def known_labels(labels: DataFrame) -> DataFrame:
 
 
 def training_labels(known: DataFrame) -> DataFrame:
-    """At most TRAINING_DOCUMENTS labels, those whose ids have the smallest hashes; a quarter of all ids is never chosen."""
-    free = known.where(F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(4)) != 0)
-    return written(free.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS), "training-labels")
+    """At most TRAINING_DOCUMENTS labels, those whose ids have the smallest hashes."""
+    return written(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS), "training-labels")
 
 
 def training_sample(docs: DataFrame, chosen: DataFrame) -> pa.Table:
@@ -141,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[Callable[[Column], Column],
     shared = docs.sparkSession.sparkContext.broadcast(fit_network(sample["text"], sample["toxic"].to_numpy()))
     find = partial(per_batch, partial(reader, shared), "struct<language: int, output: double>")
     scored = written(docs.select("doc_id", find(F.col("text")).alias("found")), "toxicity")
-    return find, scored, language_thresholds(scored, known.join(chosen, "doc_id", "left_anti"))
+    return find, scored, language_thresholds(scored, known)
 
 
 def score(found: Column, thresholds: list[float]) -> Column:
@@ -163,6 +164,8 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, text: Column) -> Column:
 def document_toxicity(spark, folder: str) -> DataFrame:
     """Per document: whether it is held out from training, its score and the predicted label."""
     docs = read_table(spark, folder, "documents")
+    if docs.isEmpty():
+        return docs.select("doc_id", F.lit(False).alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % HELD_OUT_FOLDS == 0
     _, found, thresholds = fit(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = found.select("doc_id", held_out.alias("held_out"), score(F.col("found"), thresholds).alias("score"))

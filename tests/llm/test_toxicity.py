@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from breadthlab.llm.toxicity import language_thresholds, toxicity_score
+from breadthlab.llm.toxicity import document_toxicity, language_thresholds, toxicity_score
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,21 @@ def test_each_language_has_a_threshold_from_all_its_documents(spark):
     found = spark.createDataFrame(rows, "doc_id int, found struct<language: int, output: double>, toxic int")
     first, second, *rest = language_thresholds(found.drop("toxic"), found.select("doc_id", "toxic"))
     assert -0.4 < first < 3 and -5.4 < second < -2 and rest == pytest.approx([first] * 2)
+
+
+def test_few_labels_are_enough_to_tell_most_apart(spark, labelled, tmp_path):
+    """About 200 labels to learn from and to set thresholds with; the held-out documents are new."""
+    labelled.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    labelled.where("doc_id < 250").select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    truth = {row.doc_id: row.toxic for row in labelled.collect()}
+    result = [row for row in document_toxicity(spark, str(tmp_path)).collect() if row.held_out]
+    toxic, other = ([row for row in result if truth[row.doc_id] == label] for label in (1, 0))
+    above = sum(a.score > b.score for a in toxic for b in other) / len(toxic) / len(other)
+    assert above > 0.85 and sum(row.predicted for row in other) < 0.1 * len(other)
+
+
+def test_no_documents_give_none(spark, labelled, tmp_path):
+    labelled.select("doc_id", "text").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    labelled.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    result = document_toxicity(spark, str(tmp_path))
+    assert result.collect() == [] and result.columns == ["doc_id", "held_out", "score", "predicted"]
