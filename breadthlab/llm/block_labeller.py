@@ -1,7 +1,8 @@
 """A bidirectional LSTM in numpy that labels every block of a page in the light of all others.
 
 A block's input is the sum of learnt vectors for the hashed tags and class names of its path,
-for its hashed words (averaged), and for a few measures of its text.
+for all its distinct hashed words, and for a few measures of its text. Words weigh less the more there
+are, by the square root of their number, so a few telling ones still count in a long block.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from breadthlab.llm.html_blocks import Block
 BUCKETS, NAMES, INPUT, HIDDEN, MEASURES = 1 << 15, 1 << 11, 16, 16, 4
 PAGES, EPOCHS, RATE = 32, 8, 0.01
 #: Words found in fewer training pages are ignored.
-LEAST_PAGES = 250
-WORDS = 12
+LEAST_PAGES = 60
 
 
 @lru_cache(maxsize=100_000)
@@ -36,9 +36,8 @@ def path_buckets(path: tuple[str, ...]) -> tuple[int, ...]:
 
 
 def block_input(block: Block) -> tuple[tuple[int, ...], list[int], tuple[float, ...]]:
-    """Hashes of a block's path, hashes of its first and last words, and measures of its text."""
-    size = len(block.text)
-    words = block.text[:100].lower().split()[: WORDS // 2] + block.text[-100:].lower().split()[-WORDS // 2 :]
+    """Hashes of a block's path, hashes of all its distinct words, and measures of its text."""
+    size, words = len(block.text), dict.fromkeys(block.text.lower().split())
     sentences = block.text.count(". ") + block.text.endswith((".", "!", "?"))
     return (
         path_buckets(block.path),
@@ -63,7 +62,7 @@ class Batch:
         for path, words, measured in (block for page in pages for block in page):
             rows += [len(measures)] * (len(path) + len(words))
             buckets += [*path, *words]
-            weights += [1.0] * len(path) + [1 / max(1, len(words))] * len(words)
+            weights += [1.0] * len(path) + [1 / max(1, len(words)) ** 0.5] * len(words)
             measures.append(measured)
         return cls(
             np.array(rows, np.int64),

@@ -21,6 +21,19 @@ ASIDE = {
     "footer": ("footer div", "footer site-footer copyright legal bottom colophon imprint"),
     "share": ("div ul", "share social share-buttons follow byline author-box pagination"),
 }
+#: Phrases that tell what a text is for, wherever in it they stand.
+PHRASES = {
+    "notice": ("we use cookies", "accept all cookies", "privacy policy", "subscribe to continue reading", "your consent"),
+    "advert": ("buy now", "special offer", "order today", "free shipping", "limited time only", "best price", "sponsored by"),
+    "form": ("enter your email", "sign up for our newsletter", "forgot your password", "log in"),
+    "comments": ("thanks for sharing", "great article", "i disagree with the author", "posted by"),
+    "footer": ("all rights reserved", "terms of use", "contact us"),
+}
+#: Words of all kinds of text, those of the phrases among them: one of these alone tells nothing.
+PLAIN_WORDS = "the of and to in is that it was for on with as at by this from we you our your all not are be " * 3 + " ".join(
+    phrase for phrases in PHRASES.values() for phrase in phrases
+)
+PLAIN_WORDS = PLAIN_WORDS.split()
 SHORT_WORDS = "home about contact login register share reply subscribe cookies accept read more privacy terms rights reserved".split()
 
 
@@ -32,7 +45,11 @@ class PageMaker:
 
     def words(self, low: int, high: int) -> str:
         """Invented words, as a sentence."""
-        made = ("".join(self.random.choice("aeiounrstlmdk") for _ in range(self.random.randint(2, 9))) for _ in range(self.random.randint(low, high)))
+        made = (
+            self.random.choice(PLAIN_WORDS) if self.random.random() < 0.3
+            else "".join(self.random.choice("aeiounrstlmdk") for _ in range(self.random.randint(4, 10)))
+            for _ in range(self.random.randint(low, high))
+        )
         return " ".join(made).capitalize()
 
     def paragraph(self) -> str:
@@ -50,6 +67,8 @@ class PageMaker:
         """A part of the page that is not main text; its texts start with a mark."""
         tags, names = (x.split() for x in ASIDE[kind])
         tag = self.random.choice(tags)
+        if kind in PHRASES and self.random.random() < 0.5:
+            return self.unnamed(kind)
         named = self.random.choice(names) if tag in ("div", "ul", "ol", "section", "p", "ins") or self.random.random() < 0.4 else ""
         texts = []
         for _ in range(self.random.randint(1, 8 if kind in ("menu", "comments", "sidebar") else 3)):
@@ -65,6 +84,13 @@ class PageMaker:
             inside = "".join(self.tagged(self.random.choice(("p", "p", "div", "h3")), "", text) for text in texts)
         return self.tagged(tag, named, inside)
 
+    def unnamed(self, kind: str) -> str:
+        """Such a part in a plain element, which only the phrases in its text tell from the article."""
+        words = [word for _ in range(self.random.randint(1, 8)) for word in (self.words(3, 14) + ".").split()]
+        for phrase in self.random.sample(PHRASES[kind], self.random.randint(2, len(PHRASES[kind]))):
+            words.insert(self.random.randint(0, len(words)), phrase)
+        return self.tagged(self.random.choice(("div", "p", "section")), "", "\x01" + " ".join(words))
+
     def page(self) -> str:
         """A page in which every text outside the article starts with the character 1."""
         kinds = [kind for kind in ASIDE if self.random.random() < 0.5]
@@ -73,8 +99,8 @@ class PageMaker:
         for _ in range(count):
             tag = self.random.choice(("p",) * 8 + ("h2", "blockquote", "li", "pre"))
             parts.append(f"<{tag}>{self.paragraph() if tag != 'h2' else self.words(2, 6)}</{tag}>")
-            if kinds and self.random.random() < 0.05:
-                parts.append(self.aside(self.random.choice(("advert", "share", "sidebar", "notice", "form"))))
+            if kinds and self.random.random() < 0.15:
+                parts.append(self.aside(self.random.choice(("advert", "advert", "share", "sidebar", "notice", "notice", "form"))))
         if self.random.random() < 0.2:
             parts.append(self.aside("comments"))
         name = self.random.choice(MAIN)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from breadthlab.llm.block_labeller import Batch, block_input
 from breadthlab.llm.example_pages import PageMaker
 from breadthlab.llm.html_blocks import blocks_of
-from breadthlab.llm.main_text import labeller, main_text
+from breadthlab.llm.main_text import labeller, main_text, main_texts
 
 PAGE = """<html><head><title>T</title><script>var a = "</p><p>no</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies.</div>
@@ -45,3 +45,13 @@ def test_blocks_of_new_pages_are_labelled_right():
         scores = labeller().scores(Batch.of([[block_input(block) for block in blocks]]))
         right, count = right + sum((scores > 0.5) == main), count + len(blocks)
     assert right / count > 0.99
+
+
+def test_adverts_are_told_by_words_in_their_middle():
+    """The advert stands in a plain element and begins and ends like any other text."""
+    start = "Walking shoes for every weather are here again and they fit. Our team made them lighter than before, so they last. "
+    end = " The soles are made of natural rubber and stay in shape for many years on any road, as everybody in the village knows."
+    article = "".join(f"<p>The council met on day {i} and spoke about the bridge for an hour. Nobody objected.</p>" for i in range(6))
+    pages = [f"<article>{article}<div>{start}{middle}{end}</div>{article}</article>" for middle in ("Buy now and enjoy free shipping on this special offer.", "")]
+    advert, plain = main_texts(pages, labeller())
+    assert "rubber" not in advert and "rubber" in plain and advert.count("council") == plain.count("council") == 12
