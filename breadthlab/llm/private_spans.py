@@ -2,7 +2,7 @@
 
 Fixed patterns find what is certain: e-mail addresses, IP addresses, card numbers with a
 valid check digit, and international phone numbers. Wider patterns also propose disguised or
-local forms, which may overlap; a model decides about those.
+local forms and secrets such as access tokens, which may overlap; a model decides about those.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 
 KINDS = ("email", "ip", "card", "phone")
+#: The kinds of the wider patterns; a secret is never certain.
+WIDER_KINDS = (*KINDS, "secret")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -28,6 +30,9 @@ WIDER = {
     "ip": re.compile(r"(?<![0-9A-Za-z.])[0-9]{1,3}(?:(?: ?[\[(]\.[\])] ?|\.)[0-9]{1,3}){3}(?![0-9A-Za-z.])"),
     "card": re.compile(r"(?<![0-9A-Za-z+])[0-9](?:[ ./-]{0,2}[0-9]){12,18}(?![0-9A-Za-z])"),
     "phone": re.compile(r"(?<![0-9A-Za-z.])[(]?[0-9](?:[ ()./-]{0,3}[0-9]){7,14}(?![0-9A-Za-z])"),
+    "secret": re.compile(
+        r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{16,}+={0,2}"
+    ),
 }
 #: Words that announce each kind, and words that announce other numbers.
 CUES = {
@@ -35,7 +40,11 @@ CUES = {
     "ip": ("ip", "host", "server", "login"),
     "card": ("card", "visa", "credit", "karte", "tarjeta", "carte"),
     "phone": ("phone", "call", "tel", "mobile", "fax", "telefon"),
-    "other": ("order", "version", "isbn", "invoice", "ref", "id", "number", "date", "page", "model", "serial", "price"),
+    "secret": ("token", "secret", "password", "passwd", "key", "auth", "bearer", "credential"),
+    "other": (
+        *("order", "version", "isbn", "invoice", "ref", "id", "number", "date", "page", "model", "serial", "price"),
+        *("commit", "sha", "hash", "checksum", "build", "file", "path"),
+    ),
 }
 BEFORE, AFTER = 30, 3
 
@@ -77,7 +86,7 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
 
 def proposed_spans(text: str) -> list[tuple[int, int, int]]:
     """What the wider patterns propose; spans of different kinds may overlap."""
-    return [(kind, *m.span()) for kind, name in enumerate(KINDS) for m in WIDER[name].finditer(text)]
+    return [(kind, *m.span()) for kind, name in enumerate(WIDER_KINDS) for m in WIDER[name].finditer(text)]
 
 
 def describe(text: str, span: tuple[int, int, int]) -> list[float]:
@@ -86,9 +95,9 @@ def describe(text: str, span: tuple[int, int, int]) -> list[float]:
     inside, before, after = text[start:end], text[max(0, start - BEFORE) : start].lower(), text[end : end + AFTER]
     digits, groups = digits_of(inside), re.findall(r"[0-9]+", inside)
     words = re.findall(r"[a-z]+", before)[-4:]
-    cues = [float(any(word.startswith(cue) for word in words for cue in CUES[name])) for name in (*KINDS, "other")]
+    cues = [float(any(word.startswith(cue) for word in words for cue in CUES[name])) for name in (*WIDER_KINDS, "other")]
     return [
-        *[float(kind == k) for k in range(len(KINDS))],
+        *[float(kind == k) for k in range(len(WIDER_KINDS))],
         float(len(digits)),
         float(len(inside) - len(digits)),
         float(len(groups)),
@@ -99,6 +108,7 @@ def describe(text: str, span: tuple[int, int, int]) -> list[float]:
         float(max((int(g[:9]) for g in groups), default=0) < 256),
         *[float(inside.count(c)) for c in " -./(["],
         float(len(set(digits))),
+        float(len(set(inside))),
         cues[kind],
         *cues,
         float(before[-1:] in "#$€=:/_"),
@@ -121,12 +131,21 @@ class Inventor:
     def lead(self, name: str, share: float) -> str:
         """A word that announces the kind, in `share` of the cases, or any word."""
         if self.random.random() > share:
-            return self.word()
-        return self.random.choice(CUES[name]) + self.random.choice(("", ":", " is", " no."))
+            return self.word() + " "
+        return self.random.choice(CUES[name]) + self.random.choice((" ", ": ", " is ", " no. "))
+
+    def assigned(self, name: str) -> str:
+        """A word that announces the kind, and what assigns a value to it."""
+        return self.random.choice(CUES[name]) + self.random.choice((' = "', '="', "=", ": ", ' "', " "))
+
+    def code(self) -> str:
+        """Digits and letters as in access tokens and checksums."""
+        letters = self.random.choice(("abcdef", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+        return "a1" + "".join(self.random.choice("0123456789" + letters) for _ in range(self.random.choice((18, 30, 38, 62))))
 
     def personal(self) -> tuple[int, str, str]:
         """Kind, words before it, and a value that is personal."""
-        kind = self.random.randrange(4)
+        kind = self.random.randrange(len(WIDER_KINDS))
         if kind == 0:
             at, dot = self.random.choice(((" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), (" (at) ", ".")))
             value = self.word() + at + self.word() + dot + self.random.choice(("com", "org", "net", "de"))
@@ -136,6 +155,8 @@ class Inventor:
             start = "4" + self.digits(14)
             number = next(start + d for d in "0123456789" if luhn(start + d))
             value = self.random.choice(("  ", ".", "/")).join(number[i : i + 4] for i in (0, 4, 8, 12))
+        elif kind == 4:
+            return kind, self.assigned("secret"), self.code()
         else:
             a, b, c = self.digits(3), self.digits(3), self.digits(4)
             value = self.random.choice((f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a} {b}{c}", f"{a} {b} {c}"))
@@ -143,7 +164,7 @@ class Inventor:
 
     def other(self) -> tuple[int, str, str]:
         """No kind, words before it, and a value that is not personal."""
-        form = self.random.randrange(6)
+        form = self.random.randrange(8)
         if form == 0:
             value = self.digits(self.random.randint(8, 19))
         elif form == 1:
@@ -154,21 +175,27 @@ class Inventor:
             value = " ".join(self.digits(self.random.randint(1, 4)) for _ in range(self.random.randint(4, 7)))
         elif form == 4:
             value = f"{self.word()} at {self.word()}{self.random.choice(('.', ' dot '))}{self.word()}"
-        else:
+        elif form == 5:
             value = ".".join(self.digits(self.random.choice((1, 3, 4))) for _ in range(4))
+        elif form == 6:
+            return -1, self.assigned("other"), self.code()
+        else:
+            value = self.random.choice(("/", "-", "_")).join([self.word(), self.word(), self.digits(4), self.word(), self.word()])
         return -1, self.lead("other", 0.5), value
 
 
 def made_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Proposed spans in invented sentences, described, and whether each is personal.
 
-    Personal are disguised e-mail and IP addresses, card numbers in unusual spacing and phone
-    numbers in local form; the others are order numbers, versions, dates, lists and prose.
+    Personal are disguised e-mail and IP addresses, card numbers in unusual spacing, phone
+    numbers in local form and announced secrets; the others are order numbers, versions, dates,
+    checksums, paths, lists and prose.
     """
     made, rows, labels = Inventor(seed), [], []
     while len(rows) < count:
         kind, lead, value = made.personal() if made.random.random() < 0.5 else made.other()
-        text = f"{made.word()} {lead} {value} {made.word()}"
+        closing = '"' if lead.endswith('"') else ""
+        text = f"{made.word()} {lead}{value}{closing} {made.word()}"
         start = text.rindex(value)
         for span in proposed_spans(text):
             rows.append(describe(text, span))

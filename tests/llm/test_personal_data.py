@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from breadthlab.llm.personal_data import redact, selector
+from breadthlab.llm.personal_data import find_spans, redact, selector
 from breadthlab.llm.private_spans import certain_spans, made_examples
 
 CASES = {
@@ -30,10 +30,27 @@ def test_very_long_runs_take_little_time():
 
 
 def test_the_selector_is_precise_on_new_examples():
-    model, threshold = selector()
+    model, thresholds = selector()
     rows, labels = made_examples(3000, seed=5)
-    chosen = model.score(rows) >= threshold
+    kinds = rows[:, : len(thresholds)].argmax(axis=1)
+    chosen = model.score(rows) >= np.array(thresholds)[kinds]
     assert labels[chosen].mean() > 0.97 and np.mean(chosen[labels > 0]) > 0.9
+    for kind in range(len(thresholds)):
+        assert labels[chosen & (kinds == kind)].mean() > 0.95
+
+
+def test_announced_secrets_are_found_and_checksums_stay(make_documents):
+    code = "7c4a8d09ca3762af61e59520943dc26494f8941b"
+    texts = [f'then token = "{code}" was set', f"commit {code} of today", f"password: {code}", "a/long/path/of/2021/files"]
+    docs = make_documents([(i, text, *[None] * 7) for i, text in enumerate(texts)])
+    found = [row.text for row in redact(docs).orderBy("doc_id").collect()]
+    assert found == ['then token = "[SECRET]" was set', texts[1], "password: [SECRET]", texts[3]]
+
+
+def test_many_spans_in_one_text_take_little_time():
+    text = "call 555-010-9999 or +1 555 010 9999, " * 20_000
+    certain, added = find_spans(text, *selector())
+    assert len(certain) == len(added) == 20_000
 
 
 def test_texts_are_redacted(make_documents):
