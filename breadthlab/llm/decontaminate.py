@@ -3,7 +3,8 @@
 Texts are lower-cased (A-Z) and cut into words of letters, digits and non-ASCII characters.
 Every run of 10 words of a benchmark item is a window; an item with fewer words is one
 window. The windows' hashes are broadcast as a sorted array and each document's windows are
-looked up in it. Every hit is verified on the words themselves before it counts.
+looked up in it. Every hit is verified on the words themselves before it counts; for that, the
+items' words are broadcast once, as one text.
 
 The benchmark is broadcast in blocks of bounded size: a benchmark larger than one block
 costs one more pass over the documents for each further block, never a larger broadcast.
@@ -35,49 +36,67 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 class WindowIndex:
-    """The windows of a block of benchmark items: by window size, sorted hashes and their items."""
+    """The windows of a block of benchmark items: by size, sorted hashes, their items and places.
+
+    text: the words of all items, each followed by a space; places are positions in it.
+    """
 
     def __init__(self, ids: list[str], texts: pa.Array, size: int = WINDOW_WORDS) -> None:
         self.ids = ids
-        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-        self.phrases: dict[int, bytes] = {}
+        found: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        parts, length = [], 0
         for words in split_words(texts, ALPHANUMERIC, lower=True):
             counts = words.counts
-            owners = np.repeat(np.arange(words.rows.start, words.rows.stop), counts)
+            owners = np.repeat(np.arange(words.rows.start, words.rows.stop, dtype=np.uint32), counts)
+            part, places = spaced(words)
             for width in np.unique(np.minimum(counts[counts > 0], size)).tolist():
                 hashes, first = words.windows(width)
                 whole = counts[owners[first] - words.rows.start]
                 chosen = (whole >= size) if width == size else (whole == width)
                 hashes, first = hashes[chosen], first[chosen]
-                found.setdefault(width, []).append((hashes, owners[first]))
-                for key, at in zip(hashes.tolist(), first.tolist(), strict=True):
-                    self.phrases[key] = phrase(words, at, width)
+                found.setdefault(width, []).append((hashes, owners[first], (length + places[first]).astype(np.uint32)))
+            parts.append(part)
+            length += len(part)
+        self.text = b"".join(parts)
         self.windows = {}
-        for width, parts in found.items():
-            hashes = np.concatenate([part[0] for part in parts])
-            owners = np.concatenate([part[1] for part in parts])
+        for width, windows in found.items():
+            hashes, owners, places = map(np.concatenate, zip(*windows, strict=True))
             order = np.argsort(hashes, kind="stable")
             keys, starts = np.unique(hashes[order], return_index=True)
-            self.windows[width] = keys, np.append(starts, len(order)), owners[order]
+            bounds = np.append(starts, len(order)).astype(np.uint32)
+            self.windows[width] = keys, bounds, owners[order], places[order[starts]]
+
+    def has(self, words: bytes, place: int) -> bool:
+        """Whether these words, each followed by a space, stand at this place."""
+        return self.text.startswith(words, place)
+
+
+def spaced(words: Words) -> tuple[bytes, np.ndarray]:
+    """The words of a block, each followed by a space, and where each one starts."""
+    sizes = words.ends - words.starts + 1
+    places = np.cumsum(sizes) - sizes
+    text = np.append(words.data, np.uint8(32))[np.arange(sizes.sum()) + np.repeat(words.starts - places, sizes)]
+    text[places + sizes - 1] = 32
+    return text.tobytes(), places
 
 
 def phrase(words: Words, first: int, size: int) -> bytes:
-    """The words of one window, separated by single spaces."""
+    """The words of one window, each followed by a space."""
     spans = zip(words.starts[first : first + size].tolist(), words.ends[first : first + size].tolist(), strict=True)
-    return b" ".join(words.data[a:b].tobytes() for a, b in spans)
+    return b"".join(words.data[a:b].tobytes() + b" " for a, b in spans)
 
 
 def scan_block(words: Words, index: WindowIndex) -> tuple[list[list[dict]], list[list[str]]]:
     """For each text of the block: the spans of words inside windows, and the items hit."""
     covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
     items: list[set[str]] = [set() for _ in words.counts]
-    for width, (keys, starts, owners) in index.windows.items():
+    for width, (keys, starts, owners, places) in index.windows.items():
         hashes, first = words.windows(width)
         at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
         hits = np.flatnonzero(keys[at] == hashes)
         texts = np.searchsorted(words.bounds, first[hits], side="right") - 1
         for key, begin, text in zip(at[hits].tolist(), first[hits].tolist(), texts.tolist(), strict=True):
-            if phrase(words, begin, width) == index.phrases[int(keys[key])]:
+            if index.has(phrase(words, begin, width), int(places[key])):
                 covered[begin] += 1
                 covered[begin + width] -= 1
                 items[text].update(index.ids[i] for i in owners[starts[key] : starts[key + 1]].tolist())

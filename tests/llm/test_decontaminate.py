@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from breadthlab.llm.decontaminate import decontaminate, find_benchmark, words_hit
+from breadthlab.llm.decontaminate import WindowIndex, decontaminate, find_benchmark, words_hit
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -42,6 +44,12 @@ def test_hits_equal_those_of_a_full_search(spark, make_sentence, make_documents,
             assert (count, names) == hits(text, items)
 
 
+def test_an_index_takes_few_bytes_per_character(make_sentence):
+    texts = [make_sentence(i, 2000) for i in range(100)]
+    index = WindowIndex([str(i) for i in range(100)], pa.array(texts))
+    assert len(pickle.dumps(index)) < 8 * sum(map(len, texts))
+
+
 def test_spans_are_cut_out(spark, make_sentence, make_documents):
     passage = make_sentence(50, 12)
     benchmark = spark.createDataFrame([("a", passage)], "item_id string, text string")
