@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breadthlab.operators.audit import delay_days
-from breadthlab.operators.breadth import CLASS_COLUMNS, combined_breadth
+from breadthlab.operators.breadth import CLASS_COLUMNS, class_counts, combined_breadth
+from breadthlab.operators.ingest import spread
 from breadthlab.operators.trend import (
     DEFAULT_HORIZONS,
     MEASURES,
@@ -30,6 +31,8 @@ from breadthlab.sources.dayfiles import dated_copies, small_side, with_layout
 from breadthlab.sources.store import materialize
 
 COUNTS = (*CLASS_COLUMNS["p"][:4], *CLASS_COLUMNS["d"][:4])
+# One in so many symbols is classified for every late copy.
+WITNESSES = 64
 
 
 def evening_spans(loaded: DataFrame, windows: list[int]) -> DataFrame:
@@ -133,12 +136,51 @@ def late_views(copies: DataFrame, days: int) -> DataFrame:
     return own.union(others.select("copy", F.col("date").alias("file_date"), "after", F.col("day").alias("date"), "file_id"))
 
 
+def changed_symbols(near: DataFrame, rows: DataFrame) -> DataFrame:
+    """The symbols whose rows a late copy changes (``copy, symbol``), if it leaves the trading dates as they are.
+
+    Of all other symbols such a copy moves no average. ``near`` is that of :func:`breadth_changes`.
+    """
+    dates = near.where("date = file_date").groupBy("copy").agg(F.count_distinct("after").alias("views")).where("views = 2")
+    swapped = near.where("date = file_date").groupBy("copy", "file_id").agg(F.count("*").alias("views")).where("views = 1")
+    swapped = swapped.join(dates.select("copy"), "copy", "left_semi").select("copy", "file_id")
+    return rows.select("symbol", "file_id").join(F.broadcast(swapped), "file_id").select("symbol", "copy").distinct()
+
+
+def breadth_changes(rows: DataFrame, near: DataFrame, size: int, horizons: Horizons, symbols: DataFrame | None = None) -> DataFrame:
+    """Per late copy and date, each breadth count before (``old``) and after it landed (``new``).
+
+    ``near`` has the copies that supply the dates around each late copy in both views, with the
+    place of the date in ``day_idx``. About ``size`` rows are classified, one for each view,
+    symbol and date. With ``symbols``, only these count for each late copy, and one in ``WITNESSES``
+    of all others.
+    """
+    view = ["copy", "file_date", "after"]
+    views = near.groupBy("file_id").agg(F.collect_list(F.struct(*view, "day_idx")).alias("views"))
+    panel = spread(rows, size, "symbol").join(F.broadcast(views), "file_id")
+    if symbols is not None:
+        copies = spread(symbols, size, "symbol").groupBy("symbol").agg(F.collect_set("copy").alias("copies"))
+        own = F.filter("views", lambda x: F.array_contains("copies", x["copy"]))
+        witness = F.pmod(F.xxhash64("symbol"), F.lit(WITNESSES)) == 0
+        panel = panel.join(copies.hint("merge"), "symbol", "left").withColumn("views", F.when(witness, F.col("views")).otherwise(own))
+    panel = panel.select("symbol", "date", "close_price", "deliv_per", F.inline("views"))
+    classified = classify(panel, {"price": horizons, "delivery": horizons}, partition=view, keep=view)
+    daily = class_counts(classified.where(F.col("date") >= F.col("file_date")), view)
+    sides = {"old": ~F.col("after"), "new": F.col("after")}
+    return daily.groupBy("copy", "date", "file_date").agg(*[
+        F.struct(*[F.sum(F.when(side, F.col(c)).otherwise(0)).alias(c) for c in COUNTS]).alias(name) for name, side in sides.items()
+    ])
+
+
 def late_copy_impact(manifest: DataFrame, lines: DataFrame, days: int = 7,
                      horizons: Horizons = DEFAULT_HORIZONS) -> DataFrame:
     """Per late copy, the daily breadth rows that it changed when it landed.
 
     A changed day moves only the windows that hold it, so each late copy needs the dates
-    within the longest window around its own, before and after it landed.
+    within the longest window around its own, before and after it landed. If the trading dates
+    stay as they are, it needs only the symbols whose rows it changes. Whether a date has a
+    breadth row at all can depend on the others: some of them are classified as witnesses, and
+    where these leave it open, all are.
     """
     copies = materialize(with_layout(dated_copies(manifest), lines))
     views = materialize(late_views(copies, days))
@@ -148,14 +190,25 @@ def late_copy_impact(manifest: DataFrame, lines: DataFrame, days: int = 7,
     near = loaded_copies(views, rows, view).select("*", place)
     own = F.max(F.when(F.col("date") <= F.col("file_date"), F.col("day_idx"))).over(Window.partitionBy(*view))
     near = near.withColumn("own", F.coalesce(own, F.lit(0)))
-    near = near.where(F.abs(F.col("day_idx") - F.col("own")) < max(w for w, _ in horizons))
-    near = near.groupBy("file_id").agg(F.collect_list(F.struct(*view, "day_idx")).alias("views"))
-    panel = rows.join(small_side(near, manifest), "file_id").select("symbol", "date", "close_price", "deliv_per", F.inline("views"))
-    classified = classify(panel, {"price": horizons, "delivery": horizons}, partition=view, keep=view)
-    daily = combined_breadth(classified, extra_keys=view).where(F.col("date") >= F.col("file_date"))
-    after = F.col("after")
-    changes = daily.groupBy(F.col("copy").alias("file_id"), "date", "file_date").agg(
-        F.when(~F.max(~after), "added").when(~F.max(after), "removed").otherwise("changed").alias("change"),
-        *[F.sum(F.when(after, F.col(c)).otherwise(-F.col(c))).alias(c) for c in COUNTS],
-    )
-    return changes.where(F.greatest(*[F.abs(c) for c in COUNTS]) > 0)
+    reach = max(w for w, _ in horizons)
+    near = materialize(near.where(F.abs(F.col("day_idx") - F.col("own")) < reach).select(*view, "date", "file_id", "day_idx"))
+    symbols = materialize(changed_symbols(near, rows))
+    some = near.join(F.broadcast(symbols.select("copy").distinct()), "copy", "left_semi")
+    per_copy = rows.count() / max(1, rows.select("file_id").distinct().count())
+    size = 4 * reach * symbols.count() + int(some.count() * per_copy / WITNESSES)
+    changes = materialize(breadth_changes(rows, some, size, horizons, symbols).where("old != new"))
+    unclear = changes.where("old.total_p = 0 or new.total_p = 0").select("copy").distinct()
+    settled = symbols.select("copy").distinct().join(unclear, "copy", "left_anti")
+    others = materialize(near.join(F.broadcast(settled), "copy", "left_anti"))
+    rest = breadth_changes(rows, others, int(others.count() * per_copy), horizons)
+    changes = changes.join(F.broadcast(settled), "copy", "left_semi").unionByName(rest)
+    old, new = F.col("old"), F.col("new")
+
+    def shown(side: Column, count: str) -> Column:
+        return F.when(side["total_p"] > 0, side[count]).otherwise(0)
+
+    return changes.select(
+        F.col("copy").alias("file_id"), "date", "file_date",
+        F.when(old["total_p"] == 0, "added").when(new["total_p"] == 0, "removed").otherwise("changed").alias("change"),
+        *[(shown(new, c) - shown(old, c)).alias(c) for c in COUNTS],
+    ).where(F.greatest(*[F.abs(c) for c in COUNTS]) > 0)

@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from breadthlab.plans.hindsight import late_copy_impact, point_in_time_breadth
+from breadthlab.operators.ingest import MOST_ROWS
+from breadthlab.plans.hindsight import breadth_changes, late_copy_impact, point_in_time_breadth
 
 HORIZONS = ((3, 2), (5, 3), (8, 4))
 SOURCES = ("stored", "primary", "archive")
@@ -134,3 +135,10 @@ def test_nothing_landed_gives_no_rows(land):
     copies = [c | {"rows": []} for c in landed_files(1, 5)]
     assert point_in_time_breadth(*land(copies), dt.date(2021, 1, 1), dt.date(2021, 2, 1)).collect() == []
     assert late_copy_impact(*land(copies)).collect() == []
+
+
+def test_tasks_are_sized_by_the_rows_of_all_views(spark, capsys):
+    rows = spark.createDataFrame([], "symbol string, date date, close_price decimal(18,4), deliv_per decimal(18,4), file_id bigint")
+    near = spark.createDataFrame([], "copy bigint, file_date date, after boolean, date date, file_id bigint, day_idx int")
+    breadth_changes(rows, near, 300 * MOST_ROWS, HORIZONS).explain("extended")
+    assert "RepartitionByExpression [symbol" in (plan := capsys.readouterr().out) and "], 300" in plan
