@@ -10,10 +10,10 @@ import re
 import pytest
 
 from breadthlab.operators import audit
-from breadthlab.operators.ingest import duplicate_keys, filter_series, ingest_day_files
+from breadthlab.operators.ingest import MOST_ROWS, duplicate_keys, filter_series, ingest_day_files, staged_rows
 from breadthlab.plans.breadth import full_history_breadth
 from breadthlab.sources.dayfiles import lines_of, scan_day_files
-from breadthlab.sources.store import materialize
+from breadthlab.sources.store import materialize, store_rows
 from breadthlab.sources.tables import day_file_tables
 
 
@@ -85,3 +85,12 @@ def test_no_shuffle_carries_line_text(tables, job):
 def test_text_check_sees_a_dedup_of_raw_lines(tables):
     _, lines = tables
     assert _text_in_shuffles(lines.dropDuplicates(["file_id", "line_no"]))
+
+
+def test_the_store_sorts_whole_rows_in_bounded_partitions(tables):
+    """The scan's tasks sort nothing, and the aggregate's partitions follow the number of rows."""
+    steps = _plan(store_rows(staged_rows(*tables), 50 * MOST_ROWS)).splitlines()
+    shuffle = next(i for i, step in enumerate(steps) if re.search(r"hashpartitioning\(date#\d+, symbol#\d+, 50\)", step))
+    scan = next(i for i, step in enumerate(steps) if i > shuffle and "BroadcastExchange" in step or "FileScan" in step)
+    assert not any("Sort" in step for step in steps[shuffle:scan])
+    assert any("SortAggregate" in step for step in steps[:shuffle])
