@@ -13,3 +13,8 @@ from breadthlab.operators.ingest import LEAST_ROWS, MOST_ROWS, panel_partitions
 ])
 def test_partitions_grow_with_the_rows(rows, cores, partitions):
     assert panel_partitions(rows, cores) == partitions
+
+
+def test_a_task_has_no_more_rows_in_a_larger_panel():
+    small, large = 2_600_000, 26_000_000
+    assert large / panel_partitions(large, 12) <= 1.1 * small / panel_partitions(small, 12)
