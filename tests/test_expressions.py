@@ -20,6 +20,17 @@ def test_strip_keeps_inner_text_and_case(spark):
     assert _one(spark, strip_ws, None) is None
 
 
+def test_strip_removes_all_white_space_and_nothing_else(spark):
+    char = F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE")
+    chars = spark.range(1, 0x10000).where("id not between 55296 and 57343").select("id", char.alias("c"))
+    around = F.concat("c", "c", F.lit("a"), "c", F.lit("b"), "c")
+    inner = F.concat(F.lit("a"), "c", F.lit("b"))
+    stripped = chars.where(strip_ws(around) != around)
+    assert stripped.where(strip_ws(around) != inner).count() == 0
+    assert stripped.where(~F.col("c").rlike(r"[\s\p{IsWhite_Space}]")).count() == 0
+    assert stripped.count() == chars.where(F.col("c").rlike(r"[\s\p{IsWhite_Space}]")).count() == 25
+
+
 def test_parse_measure_plain_numbers_only(spark):
     good = {" 10.50 ": Decimal("10.5000"), "-3": Decimal("-3.0000"), "+0.5": Decimal("0.5000"), "7.": Decimal("7.0000")}
     for text, want in good.items():

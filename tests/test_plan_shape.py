@@ -56,6 +56,12 @@ def test_no_python_in_the_plan(plan):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_cells_are_trimmed_without_a_pattern(tables):
+    """Seven cells are trimmed for each line, which a pattern makes slow."""
+    plan = _plan(staged_rows(*tables))
+    assert "trim(" in plan and "regexp_replace" not in plan
+
+
 def test_windows_reuse_the_panel_partitioning(tables):
     plan = _plan(full_history_breadth(materialize(ingest_day_files(*tables))))
     symbol_windows = [line for line in plan.splitlines() if "Window [" in line and "windowspecdefinition(symbol" in line]
