@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breadthlab.llm.frames import free_name, numbered, written
+from breadthlab.llm.frames import free_name, numbered, small_table, written
 from breadthlab.sources.tables import read_table
 
 WEIGHTS = (3, 1, 2)
@@ -85,7 +85,7 @@ def with_copies(
     mix, number, length, key_name = (free_name(docs, x) for x in ("mix", "mix_number", "mix_length", "mix_key"))
 
     def joined(frame: DataFrame, rows: list[tuple], kind: str) -> DataFrame:
-        table = docs.sparkSession.createDataFrame(rows, kind).select(F.struct("*").alias(mix))
+        table = small_table(docs.sparkSession, rows, kind).select(F.struct("*").alias(mix))
         return frame.join(F.broadcast(table), F.col("source").eqNullSafe(F.col(mix)["source"]))
 
     docs = docs.withColumn(length, F.floor(8 * F.log2(F.col(size) + F.lit(1.0)))).withColumn(key_name, key)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breadthlab.llm.differencing import difference
-from breadthlab.llm.frames import free_name, numbered, written
+from breadthlab.llm.frames import free_name, numbered, small_table, written
 from breadthlab.sources.tables import read_table
 
 SHARDS = 24
@@ -50,7 +50,7 @@ def shard_table(sizes: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = sorted(items.agg(F.sum("size").alias("size")).collect(), key=lambda row: (-row.size, row.single, row.item))
     chosen = difference([row.size for row in rows], shards)
     table = [(row.single, row.item, shard) for row, shard in zip(rows, chosen, strict=True)]
-    return sizes.sparkSession.createDataFrame(table, "single boolean, item bigint, shard int")
+    return small_table(sizes.sparkSession, table, "single boolean, item bigint, shard int")
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, name: str = "shard") -> DataFrame:
